@@ -77,3 +77,88 @@ def run_page_after(spark: SparkSession, tables_dir: str,
                    cursor=(dt.datetime(2024, 6, 1), 5000), rows: int = 20) -> DataFrame:
     docs = documents(spark, tables_dir, with_categories=False)
     return page_after(docs, cursor[0], cursor[1], rows)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return with their default
+# arguments, over the tables registered as views under their names.
+
+#: Postings whose decimal id text equals a list item exactly.
+IDS_MATCH_SQL = """
+SELECT job_id FROM jobs
+WHERE CAST(job_id AS VARCHAR) IN ('1000', '1001', '1005', ' 1002', 'abc', '01003', '1000')
+"""
+
+#: Postings in the listed districts.
+DISTRICTS_MATCH_SQL = """
+SELECT job_id, district_id FROM jobs WHERE district_id IN (755, 101, 99999)
+"""
+
+#: Postings sharing a category with the list, with the number shared.
+FUNCTIONS_MATCH_SQL = """
+SELECT j.job_id, CAST(count(DISTINCT c.category_id) AS INTEGER) AS n_shared
+FROM jobs j JOIN job_categories c USING (job_id)
+WHERE c.category_id IN (1003, 1042)
+GROUP BY j.job_id
+"""
+
+#: Postings whose integer salary floor is at least 30000.
+SALARY_FLOOR_SQL = """
+SELECT job_id, CAST(trunc(salary_from) AS INTEGER) AS salary_from
+FROM jobs WHERE trunc(salary_from) >= 30000
+"""
+
+#: Postings whose integer salary ceiling is at most 45000.
+SALARY_CEILING_SQL = """
+SELECT job_id, CAST(trunc(salary_to) AS INTEGER) AS salary_to
+FROM jobs WHERE trunc(salary_to) <= 45000
+"""
+
+_EXAMPLE_MATCHES = """
+SELECT j.job_id FROM jobs j
+WHERE j.district_id IN (755, 120)
+  AND EXISTS (SELECT 1 FROM job_categories c
+              WHERE c.job_id = j.job_id AND c.category_id IN (1000, 1001))
+  AND trunc(j.salary_from) >= 10000 AND trunc(j.salary_to) <= 60000
+"""
+
+#: Postings meeting all example criteria (salary containment).
+CRITERIA_MATCH_SQL = _EXAMPLE_MATCHES
+
+#: Number of postings meeting all example criteria.
+CRITERIA_COUNT_SQL = f"SELECT count(*) AS total FROM ({_EXAMPLE_MATCHES}) m"
+
+#: Postings within 5 km of (22.5, 114.0) by the haversine formula.
+NEAR_POINT_SQL = """
+SELECT job_id, distance_km FROM (
+  SELECT job_id,
+         2 * 6371.0088 * asin(least(1.0, sqrt(
+             pow(sin(radians(CAST(lat AS DOUBLE) - 22.5) / 2), 2)
+             + cos(radians(22.5)) * cos(radians(CAST(lat AS DOUBLE)))
+               * pow(sin(radians(CAST(lon AS DOUBLE) - 114.0) / 2), 2)))) AS distance_km
+  FROM jobs WHERE lat IS NOT NULL AND lon IS NOT NULL) d
+WHERE distance_km <= 5
+"""
+
+_DATE_RANKS = """
+SELECT row_number() OVER (ORDER BY start_date DESC NULLS LAST, job_id) AS rank,
+       job_id, start_date
+FROM jobs
+"""
+
+#: Every posting ranked newest start date first.
+DATE_RANKS_SQL = _DATE_RANKS
+
+#: Ranks 41 to 60 of the date order.
+DATE_PAGE_SQL = f"SELECT rank, job_id FROM ({_DATE_RANKS}) r WHERE rank > 40 AND rank <= 60"
+
+#: The 20 postings after the cursor (2024-06-01, 5000) in date order.
+AFTER_CURSOR_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY start_date DESC NULLS LAST, job_id) AS INTEGER)
+         AS position, job_id, start_date
+FROM jobs
+WHERE start_date < TIMESTAMP '2024-06-01 00:00:00'
+   OR (start_date = TIMESTAMP '2024-06-01 00:00:00' AND job_id > 5000)
+   OR start_date IS NULL
+QUALIFY position <= 20
+"""

@@ -126,3 +126,51 @@ def run_reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the posting table (with category ids)."""
     return to_documents(read_jobs(spark, tables_dir), read_job_categories(spark, tables_dir))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what the document jobs return, over the tables
+# registered as views under their names; the tests compare the jobs with them.
+
+#: Job documents: truncated integer salaries, nested coordinates, sorted
+#: distinct category ids (empty when unlinked).
+JOB_DOCUMENTS_SQL = """
+WITH links AS (
+  SELECT job_id, list_sort(list_distinct(list(category_id))) AS function_ids
+  FROM job_categories GROUP BY job_id)
+SELECT j.job_id, j.name, j.company_name1, j.company_name2,
+       CAST(trunc(j.salary_from) AS INTEGER) AS salary_from,
+       CAST(trunc(j.salary_to) AS INTEGER) AS salary_to,
+       j.district_id,
+       coalesce(l.function_ids, CAST([] AS BIGINT[])) AS function_ids,
+       CASE WHEN j.lat IS NULL OR j.lon IS NULL THEN NULL
+            ELSE struct_pack(lat := CAST(j.lat AS DOUBLE), lon := CAST(j.lon AS DOUBLE)) END AS geo,
+       j.created_at AS create_date, j.start_date, j.end_date, j.updated_at
+FROM jobs j LEFT JOIN links l USING (job_id)
+"""
+
+#: Each posting's sorted distinct category ids.
+FUNCTION_IDS_SQL = """
+SELECT j.job_id,
+       coalesce(list_sort(list_distinct(list(c.category_id) FILTER (WHERE c.category_id IS NOT NULL))),
+                CAST([] AS BIGINT[])) AS function_ids
+FROM jobs j LEFT JOIN job_categories c USING (job_id)
+GROUP BY j.job_id
+"""
+
+#: The published table after a rebuild: the documents plus their version.
+REBUILT_DOCUMENTS_SQL = f"""
+SELECT '20250101000000' AS version, d.* FROM ({JOB_DOCUMENTS_SQL}) d
+"""
+
+#: The published table after a match-all purge: no rows.
+PURGED_DOCUMENTS_SQL = f"""
+SELECT d.* FROM ({JOB_DOCUMENTS_SQL}) d WHERE false
+"""
+
+#: Check of a complete document load: every posting written once.
+RECONCILED_LOAD_SQL = """
+SELECT count(DISTINCT job_id) AS expected, count(*) AS loaded,
+       CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS extra, true AS ok
+FROM jobs
+"""

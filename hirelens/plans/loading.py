@@ -114,3 +114,149 @@ def run_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame
         "categories": read_categories(spark, tables_dir),
         "job_categories": read_job_categories(spark, tables_dir),
     })
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what the load jobs above return with their default
+# arguments, over the tables registered as views under their names.
+
+#: Postings updated in (2024-01-01, 2024-06-30 23:59:59].
+CHANGED_WINDOW_SQL = """
+SELECT job_id, updated_at FROM jobs
+WHERE updated_at > TIMESTAMP '2024-01-01 00:00:00'
+  AND updated_at <= TIMESTAMP '2024-06-30 23:59:59'
+"""
+
+#: The 1000 smallest keys not above 5000, ranked.
+KEY_BATCH_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY job_id) AS INTEGER) AS rank, job_id
+FROM jobs WHERE job_id <= 5000
+QUALIFY rank <= 1000
+"""
+
+#: Per posting of the change feed: newest version, deliveries, distinct
+#: versions, late deliveries, first and last arrival.
+FEED_SUMMARY_SQL = """
+WITH late AS (
+  SELECT a.job_id, count(*) AS late FROM job_changes a
+  WHERE EXISTS (SELECT 1 FROM job_changes b
+                WHERE b.job_id = a.job_id AND b.received_at < a.received_at
+                  AND b.updated_at > a.updated_at)
+  GROUP BY a.job_id)
+SELECT c.job_id, max(c.updated_at) AS latest_updated_at, count(*) AS deliveries,
+       count(DISTINCT (c.job_id, c.district_id, c.name, c.company_name1, c.company_name2,
+                       c.start_date, c.end_date, c.salary_from, c.salary_to, c.lat, c.lon,
+                       c.created_at, c.updated_at)) AS versions,
+       coalesce(max(l.late), 0) AS late,
+       min(c.received_at) AS first_received, max(c.received_at) AS last_received
+FROM job_changes c LEFT JOIN late l USING (job_id)
+GROUP BY c.job_id
+"""
+
+#: Posting rows that keep the NOT NULL, length and key rules.
+VALID_JOBS_SQL = """
+WITH k AS (SELECT job_id, count(*) AS n FROM jobs GROUP BY job_id)
+SELECT j.job_id, j.district_id, j.name, j.company_name1, j.company_name2, j.start_date,
+       j.end_date, j.salary_from, j.salary_to, j.lat, j.lon, j.created_at, j.updated_at
+FROM jobs j JOIN k USING (job_id)
+WHERE k.n = 1 AND j.district_id IS NOT NULL AND j.name IS NOT NULL
+  AND j.company_name1 IS NOT NULL AND j.company_name2 IS NOT NULL
+  AND length(j.name) <= 255 AND length(j.company_name1) <= 255
+  AND length(j.company_name2) <= 255
+"""
+
+#: Feed postings absent from the table, keyed after its largest key in
+#: order of first arrival.
+NEW_KEYS_SQL = """
+WITH batch AS (
+  SELECT job_id AS source_job_id, min(received_at) AS first_seen FROM job_changes
+  WHERE job_id NOT IN (SELECT job_id FROM jobs) GROUP BY job_id)
+SELECT source_job_id,
+       (SELECT coalesce(max(job_id), 999) FROM jobs)
+         + row_number() OVER (ORDER BY first_seen, source_job_id) AS job_id,
+       first_seen
+FROM batch
+"""
+
+#: The posting table after appending the latest row of each absent feed
+#: posting, keyed in order of that row's arrival.
+APPENDED_JOBS_SQL = """
+WITH latest AS (
+  SELECT * FROM job_changes WHERE job_id NOT IN (SELECT job_id FROM jobs)
+  QUALIFY row_number() OVER (PARTITION BY job_id
+                             ORDER BY updated_at DESC, received_at DESC) = 1),
+numbered AS (
+  SELECT (SELECT max(job_id) FROM jobs)
+           + row_number() OVER (ORDER BY received_at, job_id) AS new_id, *
+  FROM latest)
+SELECT job_id, CAST(NULL AS BIGINT) AS source_job_id, district_id, name, company_name1,
+       company_name2, start_date, end_date, salary_from, salary_to, lat, lon,
+       created_at, updated_at
+FROM jobs
+UNION ALL
+SELECT new_id, job_id, district_id, name, company_name1, company_name2, start_date,
+       end_date, salary_from, salary_to, lat, lon,
+       coalesce(created_at, TIMESTAMP '2025-01-01 00:00:00'),
+       coalesce(updated_at, TIMESTAMP '2025-01-01 00:00:00')
+FROM numbered
+"""
+
+#: The category table after adding the pool names it lacks.
+SEEDED_CATEGORIES_SQL = r"""
+WITH pool AS (
+  SELECT idx, regexp_replace(value, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS name
+  FROM name_pools WHERE pool = 'category'),
+have AS (
+  SELECT regexp_replace(name, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS name FROM categories),
+missing AS (
+  SELECT name, min(idx) AS first_idx FROM pool
+  WHERE name <> '' AND name NOT IN (SELECT name FROM have) GROUP BY name)
+SELECT category_id, name, created_at, updated_at FROM categories
+UNION ALL
+SELECT (SELECT max(category_id) FROM categories)
+         + row_number() OVER (ORDER BY first_idx, name),
+       name, TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-01-01 00:00:00'
+FROM missing
+"""
+
+#: Key, NOT NULL and length violations of the three relational tables.
+VIOLATIONS_SQL = """
+WITH jk AS (SELECT coalesce(CAST(job_id AS VARCHAR), '') AS key_text, * FROM jobs),
+ck AS (SELECT coalesce(CAST(category_id AS VARCHAR), '') AS key_text, * FROM categories),
+bk AS (SELECT concat_ws('|', coalesce(CAST(category_id AS VARCHAR), ''),
+                        coalesce(CAST(job_id AS VARCHAR), ''),
+                        coalesce(CAST(type_id AS VARCHAR), '')) AS key_text, * FROM job_categories),
+flags AS (
+  SELECT 'jobs' AS table_name, key_text, unnest([
+      CASE WHEN job_id IS NULL THEN 'null:job_id' END,
+      CASE WHEN district_id IS NULL THEN 'null:district_id' END,
+      CASE WHEN name IS NULL THEN 'null:name' END,
+      CASE WHEN company_name1 IS NULL THEN 'null:company_name1' END,
+      CASE WHEN company_name2 IS NULL THEN 'null:company_name2' END,
+      CASE WHEN length(name) > 255 THEN 'too_long:name' END,
+      CASE WHEN length(company_name1) > 255 THEN 'too_long:company_name1' END,
+      CASE WHEN length(company_name2) > 255 THEN 'too_long:company_name2' END]) AS rule
+  FROM jk
+  UNION ALL
+  SELECT 'categories', key_text, unnest([
+      CASE WHEN category_id IS NULL THEN 'null:category_id' END,
+      CASE WHEN name IS NULL THEN 'null:name' END,
+      CASE WHEN length(name) > 255 THEN 'too_long:name' END])
+  FROM ck
+  UNION ALL
+  SELECT 'job_categories', key_text, unnest([
+      CASE WHEN category_id IS NULL THEN 'null:category_id' END,
+      CASE WHEN job_id IS NULL THEN 'null:job_id' END,
+      CASE WHEN type_id IS NULL THEN 'null:type_id' END])
+  FROM bk)
+SELECT table_name, rule, key_text, count(*) AS rows FROM flags
+WHERE rule IS NOT NULL GROUP BY table_name, rule, key_text
+UNION ALL
+SELECT 'jobs', 'duplicate_key', key_text, count(*) FROM jk GROUP BY job_id, key_text HAVING count(*) > 1
+UNION ALL
+SELECT 'categories', 'duplicate_key', key_text, count(*) FROM ck
+GROUP BY category_id, key_text HAVING count(*) > 1
+UNION ALL
+SELECT 'job_categories', 'duplicate_key', key_text, count(*) FROM bk
+GROUP BY category_id, job_id, type_id, key_text HAVING count(*) > 1
+"""
