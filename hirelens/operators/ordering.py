@@ -2,15 +2,15 @@
 
 Pages are top-k queries (``orderBy`` + ``offset`` + ``limit`` plan as a
 bounded ``TakeOrderedAndProject``).  A rank over a whole table uses a range
-sort followed by ``zipWithIndex``, which numbers rows partition by partition
-after one counting pass, so no partition ever holds the whole table.
+sort and per-partition offsets, so no partition ever holds the whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from hirelens.session import shared_folder
 
 def date_order() -> list[Column]:
     """Newest start date first, missing dates last, ties by job id."""
@@ -23,17 +23,34 @@ def relevance_order() -> list[Column]:
     return [F.round("score", 6).desc(), F.col("job_id").asc()]
 
 
+#: Bits of ``monotonically_increasing_id`` that hold the row number inside a
+#: partition; the partition index sits above them.
+_ROW_BITS = 33
+
+
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based rank over the whole DataFrame in ``order``.
 
-    ``order`` must be a total order (end with a unique key).  The sort is a
-    range-partitioned shuffle; ``zipWithIndex`` then counts each partition
-    once and numbers rows in place.
+    ``order`` must be a total order (end with a unique key), so the range
+    partitioner of the sort splits even a hot sort value across tasks.  The
+    sorted rows are tagged with ``monotonically_increasing_id`` (partition
+    index and row number packed into one long) and checkpointed to the
+    shared folder, which fixes the tags and cuts the lineage; the rank is
+    then the row number plus the sizes of all earlier partitions, taken from
+    a table with one row per partition.  No step holds more than one sorted
+    partition, and no row passes through Python.
     """
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField(rank_col, LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return ordered.sparkSession.createDataFrame(indexed, schema)
+    shared_folder(df.sparkSession)
+    tagged = (df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    part = F.shiftright(F.col("_mid"), _ROW_BITS)
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    row = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (tagged.join(F.broadcast(offsets), part == F.col("_part"))
+            .withColumn(rank_col, (F.col("_off") + row + F.lit(1)).cast("long"))
+            .drop("_mid", "_part", "_off"))
 
 
 def order_by_date(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +43,24 @@ def build_session(master: str | None = None, app_name: str = "hirelens",
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint folder).  Raises if the cluster names none."""
+    checkpoint folder).
+
+    A local session (tests, a laptop) without one gets a fresh folder under
+    the system temporary folder; on a cluster an unset folder is an error,
+    because a machine-local folder would not survive the loss of a node.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        folder = tempfile.mkdtemp(prefix="run-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
