@@ -6,9 +6,10 @@ analysis chain as the indexed field, giving ``(qkey, field, term, p)``.
 A document matches at offset ``s`` when every remaining query token
 ``(term, p)`` sits at position ``s + p``; ``freq`` counts matching offsets.
 
-The join of query tokens to postings is an equi-join on ``(field, term)``;
-the small query side is broadcast behind a size check, and adaptive skew
-handling splits hot terms when it is not.
+Only one token per query and field (its rarest) is joined with the postings,
+an equi-join on ``(field, term)`` with the small query side broadcast behind
+a size check; the other tokens are checked by position lookups in the
+forward index.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.sizing import small_side
 from hirelens.operators import tokens as T
-from hirelens.operators.postings import NGRAM_FIELDS, SEARCHED_FIELDS, WORD_FIELDS
+from hirelens.operators.postings import (NGRAM_FIELDS, SEARCHED_FIELDS, WORD_FIELDS,
+                                         forward_index)
 
 #: BM25 parameters (the search engine defaults).
 K1 = 1.2
@@ -46,19 +48,47 @@ def query_tokens(queries: DataFrame, dictionary: DataFrame, stopwords: DataFrame
     return T.analyse(out, stopwords, synonyms)
 
 
-def match_phrase(postings: DataFrame, qtokens: DataFrame) -> DataFrame:
+def match_phrase(postings: DataFrame, qtokens: DataFrame, forward: DataFrame | None = None,
+                 stats: DataFrame | None = None) -> DataFrame:
     """``(qkey, field, doc_id, freq, dl)`` for documents containing the
-    phrase.  A query whose tokens all dropped out matches nothing."""
-    qt = small_side(qtokens.select("qkey", "field", "term", "p"))
-    sizes = qtokens.groupBy("qkey", "field").agg(F.count(F.lit(1)).alias("n_q"))
-    hits = (postings.select("doc_id", "field", "term", "pos", "dl")
-            .join(qt, ["field", "term"])
-            .select("qkey", "field", "doc_id", "dl", (F.col("pos") - F.col("p")).alias("s")))
-    offsets = (hits.groupBy("qkey", "field", "doc_id", "s")
-               .agg(F.count(F.lit(1)).alias("n_hit"), F.first("dl").alias("dl"))
-               .join(sizes, ["qkey", "field"])
-               .where(F.col("n_hit") == F.col("n_q")))
-    return (offsets.groupBy("qkey", "field", "doc_id")
+    phrase.  A query whose tokens all dropped out matches nothing.
+
+    Each (query, field) enters the postings through its rarest token (the
+    anchor): the only join with the postings is on the anchors' terms, so
+    the intermediate is bounded by the anchors' document frequencies, not by
+    the most common term of any query.  Every candidate offset ``s`` is then
+    verified against the document's position map in ``forward``: each query
+    token ``(term, p)`` must sit at ``s + p``.  ``stats`` supplies document
+    frequencies (computed from the postings for the query terms otherwise);
+    ``forward`` is built from the postings when not given.
+    """
+    qt = qtokens.select("qkey", "field", "term", "p")
+    if stats is not None:
+        dfs = stats.select("field", "term", "df")
+    else:
+        dfs = (postings.select("field", "term", "doc_id")
+               .join(qt.select("field", "term").distinct(), ["field", "term"], "left_semi")
+               .groupBy("field", "term").agg(F.count_distinct("doc_id").alias("df")))
+    df = F.coalesce(F.col("df"), F.lit(0))
+    queries = (qt.join(dfs, ["field", "term"], "left")
+               .groupBy("qkey", "field")
+               .agg(F.min_by(F.struct("term", "p"), F.struct(df, F.col("p"))).alias("anchor"),
+                    F.min(df).alias("min_df"),
+                    F.collect_list(F.struct("term", "p")).alias("phrase"))
+               .where(F.col("min_df") > 0))
+    anchors = small_side(queries.select("qkey", "field", F.col("anchor.term").alias("term"),
+                                        F.col("anchor.p").alias("ap")))
+    candidates = (postings.select("doc_id", "field", "term", "pos")
+                  .join(anchors, ["field", "term"])
+                  .select("qkey", "field", "doc_id", (F.col("pos") - F.col("ap")).alias("s")))
+    fwd = forward if forward is not None else forward_index(postings.select(
+        "doc_id", "field", "term", "pos"))
+    phrases = small_side(queries.select("qkey", "field", "phrase"))
+    verified = (candidates.join(phrases, ["qkey", "field"])
+                .join(fwd.select("doc_id", "field", "tokens", "dl"), ["doc_id", "field"])
+                .where(F.forall("phrase", lambda q: F.coalesce(
+                    F.try_element_at("tokens", F.col("s") + q["p"]) == q["term"], F.lit(False)))))
+    return (verified.groupBy("qkey", "field", "doc_id")
             .agg(F.count(F.lit(1)).cast("int").alias("freq"), F.first("dl").alias("dl")))
 
 
@@ -85,9 +115,11 @@ def score_bm25(matches: DataFrame, qtokens: DataFrame, stats: DataFrame) -> Data
             .select("qkey", "doc_id", "field", score.alias("score")))
 
 
-def match_company(index_postings: DataFrame, stats: DataFrame, qtokens: DataFrame) -> DataFrame:
+def match_company(index_postings: DataFrame, stats: DataFrame, qtokens: DataFrame,
+                  forward: DataFrame | None = None) -> DataFrame:
     """``(qkey, doc_id, score)``: documents whose company_name1 or
     company_name2 holds the phrase, with the field scores added."""
-    matches = match_phrase(index_postings.where(F.col("field").isin(SEARCHED_FIELDS)), qtokens)
+    matches = match_phrase(index_postings.where(F.col("field").isin(SEARCHED_FIELDS)), qtokens,
+                           forward, stats)
     scored = score_bm25(matches, qtokens, stats)
     return scored.groupBy("qkey", "doc_id").agg(F.sum("score").alias("score"))

@@ -1,12 +1,15 @@
 """Positional postings, term statistics and the search index tables.
 
-The job index has three tables:
+The job index has four tables:
 
 * ``documents``: one row per posting (see :mod:`hirelens.operators.documents`);
 * ``postings``: ``(doc_id, field, term, pos, dl)``, one row per remaining
   token, where ``dl`` is the document's token count in that field, stored
   with every posting so ranking needs no join to a length table;
-* ``stats``: ``(field, term, df, n_docs, avg_len)`` over the whole posting set.
+* ``stats``: ``(field, term, df, n_docs, avg_len)`` over the whole posting set;
+* ``forward``: ``(doc_id, field, tokens, dl)``, one row per document field
+  with a map from position to term, used to verify phrase candidates
+  without another pass over the postings.
 
 Postings are written range-partitioned and sorted by ``(field, term)`` so a
 search for a few terms reads only the Parquet row groups whose min/max
@@ -86,20 +89,33 @@ def term_statistics(postings: DataFrame) -> DataFrame:
                     F.col("n_docs").cast("long"), "avg_len"))
 
 
+def forward_index(postings: DataFrame) -> DataFrame:
+    """``(doc_id, field, tokens, dl)``: each document field's remaining
+    tokens as a map from position to term, and their count.
+
+    One aggregation keyed on the document; a group is one document's field,
+    at most a few hundred tokens."""
+    return (postings.groupBy("doc_id", "field")
+            .agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("tokens"),
+                 F.count(F.lit(1)).cast("int").alias("dl")))
+
+
 @dataclass
 class JobIndex:
-    """The three tables a search reads."""
+    """The tables a search reads."""
 
     documents: DataFrame
     postings: DataFrame
     stats: DataFrame
+    forward: DataFrame
 
 
 def build_job_index(documents: DataFrame, dictionary: DataFrame, stopwords: DataFrame,
                     synonyms: DataFrame) -> JobIndex:
     """Lazily defined index tables over ``documents``."""
     postings = with_field_lengths(build_job_postings(documents, dictionary, stopwords, synonyms))
-    return JobIndex(documents, postings, term_statistics(postings.drop("dl")))
+    bare = postings.drop("dl")
+    return JobIndex(documents, postings, term_statistics(bare), forward_index(bare))
 
 
 def write_job_index(index: JobIndex, folder: str) -> JobIndex:
@@ -115,13 +131,16 @@ def write_job_index(index: JobIndex, folder: str) -> JobIndex:
      .sortWithinPartitions("field", "term", "doc_id", "pos")
      .write.mode("errorifexists").parquet(f"{folder}/postings"))
     index.stats.write.mode("errorifexists").parquet(f"{folder}/stats")
+    (index.forward.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "field")
+     .write.mode("errorifexists").parquet(f"{folder}/forward"))
     return read_job_index(spark, folder)
 
 
 def read_job_index(spark, folder: str) -> JobIndex:
     return JobIndex(spark.read.parquet(f"{folder}/documents"),
                     spark.read.parquet(f"{folder}/postings"),
-                    spark.read.parquet(f"{folder}/stats"))
+                    spark.read.parquet(f"{folder}/stats"),
+                    spark.read.parquet(f"{folder}/forward"))
 
 
 # ---------------------------------------------------------------- suggestions

@@ -20,7 +20,7 @@ from hirelens.session import run_folder
 from hirelens.sources.catalog import PublishedTable, create_database, empty_like
 from hirelens.sources.tables import read_job_categories, read_jobs
 
-INDEX_PARTS = ("documents", "postings", "stats")
+INDEX_PARTS = ("documents", "postings", "stats", "forward")
 
 
 def job_search_table(spark: SparkSession, purpose: str) -> PublishedTable:
@@ -38,7 +38,8 @@ def rebuild_search_table(table: PublishedTable, docs: DataFrame, dictionary: Dat
     index = build_job_index(docs, dictionary, stopwords, synonyms)
     expected = docs.count()
     table.replace(version, {"documents": index.documents, "postings": index.postings,
-                            "stats": index.stats}, expected={"documents": expected})
+                            "stats": index.stats, "forward": index.forward},
+                  expected={"documents": expected})
     return table.spark.table(table.view("documents"))
 
 
@@ -65,9 +66,12 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
     postings = (stored_postings.join(ids, "doc_id", "left_anti")
                 .unionByName(fresh.postings.select(*stored_postings.columns)))
     stats = term_statistics(postings.drop("dl"))
+    stored_forward = table.read("forward")
+    forward = (stored_forward.join(ids, "doc_id", "left_anti")
+               .unionByName(fresh.forward.select(*stored_forward.columns)))
     expected = docs.count()
-    table.replace(version, {"documents": docs, "postings": postings, "stats": stats},
-                  expected={"documents": expected})
+    table.replace(version, {"documents": docs, "postings": postings, "stats": stats,
+                            "forward": forward}, expected={"documents": expected})
     return table.spark.table(table.view("documents")).drop("version")
 
 

@@ -104,7 +104,8 @@ def run_match_ngram_phrase(spark: SparkSession, tables_dir: str, query: str = "N
 def run_score_bm25(spark: SparkSession, tables_dir: str, query: str = "网络") -> DataFrame:
     index = job_index(spark, tables_dir)
     qt = query_tokens(_single(spark, query), *words(spark, tables_dir))
-    matches = match_phrase(index.postings.where(F.col("field") != "name"), qt)
+    matches = match_phrase(index.postings.where(F.col("field") != "name"), qt, index.forward,
+                           index.stats)
     return score_bm25(matches, qt, index.stats).select(
         F.col("doc_id").alias("job_id"), "field", "score")
 
@@ -112,7 +113,7 @@ def run_score_bm25(spark: SparkSession, tables_dir: str, query: str = "网络")
 def run_match_company(spark: SparkSession, tables_dir: str, query: str = "网络") -> DataFrame:
     index = job_index(spark, tables_dir)
     qt = query_tokens(_single(spark, query), *words(spark, tables_dir))
-    return match_company(index.postings, index.stats, qt).select(
+    return match_company(index.postings, index.stats, qt, index.forward).select(
         F.col("doc_id").alias("job_id"), "score")
 
 
