@@ -118,22 +118,37 @@ def build_job_index(documents: DataFrame, dictionary: DataFrame, stopwords: Data
     return JobIndex(documents, postings, term_statistics(bare), forward_index(bare))
 
 
-def write_job_index(index: JobIndex, folder: str) -> JobIndex:
-    """Write the index tables under ``folder`` and return readers of them.
-
-    Postings are range-partitioned on (field, term) and sorted, so term
-    lookups skip row groups; documents are sorted by job_id for id lookups.
-    """
-    spark = index.documents.sparkSession
-    (index.documents.repartitionByRange("job_id").sortWithinPartitions("job_id")
-     .write.mode("errorifexists").parquet(f"{folder}/documents"))
-    (index.postings.repartitionByRange("field", "term")
-     .sortWithinPartitions("field", "term", "doc_id", "pos")
-     .write.mode("errorifexists").parquet(f"{folder}/postings"))
-    index.stats.write.mode("errorifexists").parquet(f"{folder}/stats")
-    (index.forward.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "field")
-     .write.mode("errorifexists").parquet(f"{folder}/forward"))
-    return read_job_index(spark, folder)
+def index_parts(documents: DataFrame, dictionary: DataFrame, stopwords: DataFrame,
+                synonyms: DataFrame) -> dict:
+    """The index tables as steps, in writing order: each step builds its
+    table from the tables already written (documents, then postings from
+    the written documents, then statistics and the forward index from the
+    written postings), so text is tokenised once.  Each table is laid out
+    for its lookups: documents range-partitioned and sorted by job_id,
+    postings by (field, term) so term lookups skip row groups, the forward
+    index by doc_id."""
+    return {
+        "documents": lambda w: (documents.repartitionByRange("job_id")
+                                .sortWithinPartitions("job_id")),
+        "postings": lambda w: (with_field_lengths(build_job_postings(
+            w["documents"], dictionary, stopwords, synonyms))
+            .repartitionByRange("field", "term")
+            .sortWithinPartitions("field", "term", "doc_id", "pos")),
+        "stats": lambda w: term_statistics(w["postings"].drop("dl")),
+        "forward": lambda w: (forward_index(w["postings"].drop("dl"))
+                              .repartitionByRange("doc_id").sortWithinPartitions("doc_id")),
+    }
+
+
+def write_job_index(documents: DataFrame, dictionary: DataFrame, stopwords: DataFrame,
+                    synonyms: DataFrame, folder: str) -> JobIndex:
+    """Write the index tables under ``folder`` and return readers of them."""
+    spark = documents.sparkSession
+    written: dict[str, DataFrame] = {}
+    for part, make in index_parts(documents, dictionary, stopwords, synonyms).items():
+        make(written).write.mode("errorifexists").parquet(f"{folder}/{part}")
+        written[part] = spark.read.parquet(f"{folder}/{part}")
+    return JobIndex(**written)
 
 
 def read_job_index(spark, folder: str) -> JobIndex:

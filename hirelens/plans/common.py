@@ -30,7 +30,7 @@ def job_index(spark: SparkSession, tables_dir: str, materialise: bool = True) ->
     once under a fresh run folder of the shared folder and read back, so
     every later search reads sorted Parquet instead of re-tokenising.
     """
-    index = build_job_index(documents(spark, tables_dir), *words(spark, tables_dir))
+    docs = documents(spark, tables_dir)
     if not materialise:
-        return index
-    return write_job_index(index, run_folder(spark, "job-index"))
+        return build_job_index(docs, *words(spark, tables_dir))
+    return write_job_index(docs, *words(spark, tables_dir), run_folder(spark, "job-index"))

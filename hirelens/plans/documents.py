@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.operators.loading import reconcile_load
 from hirelens.operators.documents import attach_function_ids, document_json, to_documents
-from hirelens.operators.postings import build_job_index, term_statistics
+from hirelens.operators.postings import (build_job_index, forward_index, index_parts,
+                                         term_statistics)
 from hirelens.plans.common import documents, words
-from hirelens.session import run_folder
+from hirelens.session import run_folder, shared_folder
 from hirelens.sources.catalog import PublishedTable, create_database, empty_like
 from hirelens.sources.tables import read_job_categories, read_jobs
 
@@ -35,10 +36,8 @@ def rebuild_search_table(table: PublishedTable, docs: DataFrame, dictionary: Dat
     """Build documents, postings and statistics as ``version``, check the
     loaded document count against the source, publish, drop the previous
     version.  Returns the published documents with their version."""
-    index = build_job_index(docs, dictionary, stopwords, synonyms)
     expected = docs.count()
-    table.replace(version, {"documents": index.documents, "postings": index.postings,
-                            "stats": index.stats, "forward": index.forward},
+    table.replace(version, index_parts(docs, dictionary, stopwords, synonyms),
                   expected={"documents": expected})
     return table.spark.table(table.view("documents"))
 
@@ -54,24 +53,35 @@ def purge_documents(table: PublishedTable, version: str) -> DataFrame:
 def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: DataFrame,
                      stopwords: DataFrame, synonyms: DataFrame, version: str) -> DataFrame:
     """Upsert documents by job_id: new documents replace stored ones with
-    the same id, others stay; postings of replaced documents are rebuilt and
-    statistics recomputed.  Returns the documents read back after the write.
+    the same id, others stay; postings and forward entries of replaced
+    documents are rebuilt and statistics recomputed from the written
+    postings.  Returns the documents read back after the write.
+
+    The new documents are checkpointed first, so the change set is
+    computed once and its lineage cut before it feeds four tables.
     """
+    shared_folder(table.spark)
+    new_docs = new_docs.checkpoint(eager=True)
     stored_docs = table.read("documents")
     stored_postings = table.read("postings")
+    stored_forward = table.read("forward")
     fresh = build_job_index(new_docs, dictionary, stopwords, synonyms)
     ids = new_docs.select(F.col("job_id").alias("doc_id")).distinct()
     docs = (stored_docs.join(new_docs.select("job_id").distinct(), "job_id", "left_anti")
             .unionByName(new_docs.select(*stored_docs.columns)))
-    postings = (stored_postings.join(ids, "doc_id", "left_anti")
-                .unionByName(fresh.postings.select(*stored_postings.columns)))
-    stats = term_statistics(postings.drop("dl"))
-    stored_forward = table.read("forward")
-    forward = (stored_forward.join(ids, "doc_id", "left_anti")
-               .unionByName(fresh.forward.select(*stored_forward.columns)))
-    expected = docs.count()
-    table.replace(version, {"documents": docs, "postings": postings, "stats": stats,
-                            "forward": forward}, expected={"documents": expected})
+    frames = {
+        "documents": docs,
+        "postings": lambda w: (stored_postings.join(ids, "doc_id", "left_anti")
+                               .unionByName(fresh.postings.select(*stored_postings.columns))),
+        "stats": lambda w: term_statistics(w["postings"].drop("dl")),
+        "forward": lambda w: (stored_forward.join(ids, "doc_id", "left_anti")
+                              .unionByName(forward_index(
+                                  w["postings"].join(ids, "doc_id", "left_semi").drop("dl"))
+                                           .select(*stored_forward.columns))),
+    }
+    expected = stored_docs.join(new_docs.select("job_id"), "job_id", "left_anti").count() \
+        + new_docs.select("job_id").distinct().count()
+    table.replace(version, frames, expected={"documents": expected})
     return table.spark.table(table.view("documents")).drop("version")
 
 
