@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.session import shared_folder
+from hirelens.session import materialise
 
 def date_order() -> list[Column]:
     """Newest start date first, missing dates last, ties by job id."""
@@ -34,15 +34,14 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     ``order`` must be a total order (end with a unique key), so the range
     partitioner of the sort splits even a hot sort value across tasks.  The
     sorted rows are tagged with ``monotonically_increasing_id`` (partition
-    index and row number packed into one long) and checkpointed to the
-    shared folder, which fixes the tags and cuts the lineage; the rank is
+    index and row number packed into one long) and written to the shared
+    folder, which fixes the tags and cuts the lineage; the rank is
     then the row number plus the sizes of all earlier partitions, taken from
     a table with one row per partition.  No step holds more than one sorted
     partition, and no row passes through Python.
     """
-    shared_folder(df.sparkSession)
-    tagged = (df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialise(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()),
+                         "ranked")
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -124,19 +124,22 @@ def index_parts(documents: DataFrame, dictionary: DataFrame, stopwords: DataFram
     table from the tables already written (documents, then postings from
     the written documents, then statistics and the forward index from the
     written postings), so text is tokenised once.  Each table is laid out
-    for its lookups: documents range-partitioned and sorted by job_id,
-    postings by (field, term) so term lookups skip row groups, the forward
-    index by doc_id."""
+    for its lookups: documents range-partitioned and sorted by job_id;
+    postings hash-partitioned on (field, term) and sorted, so every term
+    sits in one file and its row groups are skipped by any other term's
+    lookup; the forward index sorted by doc_id.  Postings and the forward
+    index use hash partitioning because a range partitioner's sampling pass
+    would run the whole tokenisation a second time."""
     return {
         "documents": lambda w: (documents.repartitionByRange("job_id")
                                 .sortWithinPartitions("job_id")),
         "postings": lambda w: (with_field_lengths(build_job_postings(
             w["documents"], dictionary, stopwords, synonyms))
-            .repartitionByRange("field", "term")
+            .repartition("field", "term")
             .sortWithinPartitions("field", "term", "doc_id", "pos")),
         "stats": lambda w: term_statistics(w["postings"].drop("dl")),
         "forward": lambda w: (forward_index(w["postings"].drop("dl"))
-                              .repartitionByRange("doc_id").sortWithinPartitions("doc_id")),
+                              .sortWithinPartitions("doc_id", "field")),
     }
 
 

@@ -17,7 +17,7 @@ from hirelens.operators.documents import attach_function_ids, document_json, to_
 from hirelens.operators.postings import (build_job_index, forward_index, index_parts,
                                          term_statistics)
 from hirelens.plans.common import documents, words
-from hirelens.session import run_folder, shared_folder
+from hirelens.session import materialise, run_folder
 from hirelens.sources.catalog import PublishedTable, create_database, empty_like
 from hirelens.sources.tables import read_job_categories, read_jobs
 
@@ -57,11 +57,10 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
     documents are rebuilt and statistics recomputed from the written
     postings.  Returns the documents read back after the write.
 
-    The new documents are checkpointed first, so the change set is
-    computed once and its lineage cut before it feeds four tables.
+    The new documents are written first, so the change set is computed
+    once and its lineage cut before it feeds four tables.
     """
-    shared_folder(table.spark)
-    new_docs = new_docs.checkpoint(eager=True)
+    new_docs = materialise(new_docs, "upsert-documents")
     stored_docs = table.read("documents")
     stored_postings = table.read("postings")
     stored_forward = table.read("forward")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "hirelens",
@@ -67,3 +67,16 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/hirelens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh run folder of the shared folder
+    and return a reader of it.
+
+    This cuts the lineage like a checkpoint (a lost executor re-reads the
+    files instead of recomputing the plan) but stores columns compressed,
+    which is far cheaper than a row checkpoint for large intermediates.
+    """
+    path = f"{run_folder(df.sparkSession, purpose)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
