@@ -197,16 +197,20 @@ def seed_categories(categories: DataFrame, pools: DataFrame, now) -> tuple[DataF
 
 def reconcile_load(expected_rows: DataFrame, loaded_rows: DataFrame, key: str = "job_id") -> DataFrame:
     """One row comparing a load with its source: expected (distinct source
-    keys), loaded (rows read back), missing, extra, ok."""
-    src = expected_rows.select(key).distinct()
-    dst = loaded_rows.select(key)
-    expected = src.agg(F.count(F.lit(1)).alias("expected"))
-    loaded = dst.agg(F.count(F.lit(1)).alias("loaded"))
-    missing = src.join(dst.distinct(), key, "left_anti").agg(F.count(F.lit(1)).alias("missing"))
-    extra = dst.distinct().join(src, key, "left_anti").agg(F.count(F.lit(1)).alias("extra"))
-    out = expected.crossJoin(loaded).crossJoin(missing).crossJoin(extra)
-    return out.select(
-        *[F.col(c).cast("long").alias(c) for c in ["expected", "loaded", "missing", "extra"]],
+    keys), loaded (rows read back), missing, extra, ok.
+
+    Both sides are counted per key and outer-joined on it, so one
+    aggregation over the joined keys gives all four figures."""
+    src = expected_rows.select(key).distinct().withColumn("_src", F.lit(True))
+    dst = loaded_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    both = src.join(dst, key, "full_outer")
+    counts = both.agg(
+        F.count(F.when(F.col("_src"), True)).cast("long").alias("expected"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("loaded"),
+        F.count(F.when(F.col("_src") & F.col("_n").isNull(), True)).cast("long").alias("missing"),
+        F.count(F.when(F.col("_src").isNull(), True)).cast("long").alias("extra"))
+    return counts.select(
+        "expected", "loaded", "missing", "extra",
         ((F.col("missing") == 0) & (F.col("extra") == 0)
          & (F.col("expected") == F.col("loaded"))).alias("ok"))
 
