@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.sizing import small_side
+from hirelens.session import materialise
 from hirelens.operators import tokens as T
 from hirelens.operators.postings import (NGRAM_FIELDS, SEARCHED_FIELDS, WORD_FIELDS,
                                          forward_index)
@@ -76,6 +77,9 @@ def match_phrase(postings: DataFrame, qtokens: DataFrame, forward: DataFrame | N
                     F.min(df).alias("min_df"),
                     F.collect_list(F.struct("term", "p")).alias("phrase"))
                .where(F.col("min_df") > 0))
+    # One row per (query, field): written once, so the size checks below
+    # read file metadata instead of re-running the query analysis.
+    queries = materialise(queries, "phrase-queries")
     anchors = small_side(queries.select("qkey", "field", F.col("anchor.term").alias("term"),
                                         F.col("anchor.p").alias("ap")))
     candidates = (postings.select("doc_id", "field", "term", "pos")
