@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from hirelens.plans import browse, documents, loading, search, text
+from hirelens.plans import browse, documents, loading, search, suggest, text
 
 CASES = [
     ("build_job_documents", documents.run_build_job_documents, documents.JOB_DOCUMENTS_SQL),
@@ -50,13 +50,23 @@ CASES = [
     ("match_company", text.run_match_company, text.COMPANY_SCORES_SQL),
     ("search_jobs", search.run_search_jobs, search.DATE_SEARCH_SQL),
     ("order_by_relevance", search.run_order_by_relevance, search.RELEVANCE_SEARCH_SQL),
+    ("validate_search_requests", search.run_validate_search_requests,
+     search.VALID_REQUESTS_SQL),
+    ("suggest_exact", suggest.run_suggest_exact, suggest.EXACT_SUGGESTIONS_SQL),
+    ("suggest_full_text", suggest.run_suggest_full_text, suggest.FULL_TEXT_SUGGESTIONS_SQL),
+    ("suggest_word_prefix", suggest.run_suggest_word_prefix,
+     suggest.WORD_PREFIX_SUGGESTIONS_SQL),
+    ("suggest_text_prefix", suggest.run_suggest_text_prefix,
+     suggest.TEXT_PREFIX_SUGGESTIONS_SQL),
+    ("rank_suggestions", suggest.run_rank_suggestions, suggest.TOP_SUGGESTIONS_SQL),
+    ("word_prefix_tokens", suggest.run_word_prefix_tokens, suggest.WORD_PREFIXES_SQL),
+    ("text_prefix_tokens", suggest.run_text_prefix_tokens, suggest.TEXT_PREFIXES_SQL),
+    ("word_tokens", suggest.run_word_tokens, suggest.SUGGESTION_WORDS_SQL),
+    ("normalize_keys", suggest.run_normalize_keys, suggest.INPUT_KEYS_SQL),
+    ("build_suggestion_postings", suggest.run_build_suggestion_postings,
+     suggest.SUGGESTION_POSTINGS_SQL),
 ]
 
-#: Jobs whose tie rule ("any one row may win") makes exact comparison
-#: meaningless on tables with repeated keys.
-TIE_DEPENDENT = {"append_jobs"}
-
-
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_small(spark, small_dir, name, job, sql):
     assert_same(job(spark, small_dir), duck(small_dir), sql)
