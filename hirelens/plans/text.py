@@ -150,7 +150,7 @@ dlen AS (SELECT DISTINCT length(term) AS len FROM dict)
 """
 
 
-def _segment_ctes(p: str, src: str) -> str:
+def segment_ctes(p: str, src: str) -> str:
     """CTEs ``{p}coarse`` and ``{p}all`` segmenting ``src(doc_id, field, text)``:
     characters of the lower-cased text, their pieces (Han runs, other
     letter/digit runs, separators) with offsets, the longest dictionary word
@@ -220,7 +220,7 @@ def _segment_ctes(p: str, src: str) -> str:
 """
 
 
-def _ngram_ctes(p: str, src: str) -> str:
+def ngram_ctes(p: str, src: str) -> str:
     """CTE ``{p}grams``: 2- and 3-grams inside letter/digit runs of
     ``src(doc_id, field, text)``, case kept, numbered across runs."""
     return rf"""
@@ -239,7 +239,7 @@ def _ngram_ctes(p: str, src: str) -> str:
 """
 
 
-def _analysed(tokens: str) -> str:
+def analysed_sql(tokens: str) -> str:
     """Stop words dropped (positions kept), then synonyms replaced once."""
     return f"""
 SELECT t.doc_id, t.field, coalesce(s.replacement, t.term) AS term, t.pos
@@ -258,12 +258,12 @@ _WORD_SRC = f"{_job_field('name')} UNION ALL {_job_field('company_name1')}"
 #: statistics, as CTEs ``post`` and ``stats``.
 JOB_POSTINGS_CTES = (
     WORD_FILES_CTES + ","
-    + _segment_ctes("w_", _WORD_SRC) + ","
-    + _ngram_ctes("g_", _job_field("company_name2")) + f""",
+    + segment_ctes("w_", _WORD_SRC) + ","
+    + ngram_ctes("g_", _job_field("company_name2")) + f""",
 post AS (
-  {_analysed("w_coarse")}
+  {analysed_sql("w_coarse")}
   UNION ALL
-  {_analysed("g_grams")}),
+  {analysed_sql("g_grams")}),
 doc_len AS (SELECT doc_id, field, count(*) AS dl FROM post GROUP BY doc_id, field),
 field_stats AS (
   SELECT field, count(*) AS n_docs, avg(dl) AS avg_len FROM doc_len GROUP BY field),
@@ -280,13 +280,13 @@ def _phrase_query_ctes(query: str, fields: list[str]) -> str:
     q = query.replace("'", "''")
     parts = []
     if "company_name1" in fields:
-        parts.append(_analysed("q_coarse"))
+        parts.append(analysed_sql("q_coarse"))
     if "company_name2" in fields:
-        parts.append(_analysed("q_grams"))
+        parts.append(analysed_sql("q_grams"))
     qsrc = ("SELECT CAST(0 AS BIGINT) AS doc_id, f AS field, "
             f"'{q}' AS text FROM (VALUES ('company_name1'), ('company_name2')) v(f)")
-    return (_segment_ctes("q_", qsrc.replace("v(f)", "v(f) WHERE f = 'company_name1'")) + ","
-            + _ngram_ctes("q_", qsrc.replace("v(f)", "v(f) WHERE f = 'company_name2'")) + f""",
+    return (segment_ctes("q_", qsrc.replace("v(f)", "v(f) WHERE f = 'company_name1'")) + ","
+            + ngram_ctes("q_", qsrc.replace("v(f)", "v(f) WHERE f = 'company_name2'")) + f""",
 qtok AS ({" UNION ALL ".join(parts)}),
 nq AS (SELECT field, count(*) AS n_q FROM qtok GROUP BY field),
 offsets AS (
@@ -343,28 +343,28 @@ FROM name_pools
 """
 
 #: Grams of the English company names.
-COMPANY_GRAMS_SQL = select_with(_ngram_ctes("g_", _jobs_src("company_name2")),
+COMPANY_GRAMS_SQL = select_with(ngram_ctes("g_", _jobs_src("company_name2")),
                             "SELECT doc_id AS job_id, term, pos FROM g_grams")
 
 #: Grams of the English company names without stop words.
 COMPANY_GRAMS_KEPT_SQL = select_with(
-    WORD_FILES_CTES + "," + _ngram_ctes("g_", _jobs_src("company_name2")),
+    WORD_FILES_CTES + "," + ngram_ctes("g_", _jobs_src("company_name2")),
     "SELECT doc_id AS job_id, term, pos FROM g_grams WHERE term NOT IN (SELECT term FROM stop)")
 
 #: Longest-match segmentation of the Chinese company names.
 COMPANY_WORDS_SQL = select_with(
-    WORD_FILES_CTES + "," + _segment_ctes("w_", _jobs_src("company_name1")),
+    WORD_FILES_CTES + "," + segment_ctes("w_", _jobs_src("company_name1")),
     "SELECT doc_id AS job_id, term, pos FROM w_coarse")
 
 #: Every dictionary word of the Chinese company names, overlaps included.
 COMPANY_ALL_WORDS_SQL = select_with(
-    WORD_FILES_CTES + "," + _segment_ctes("w_", _jobs_src("company_name1")),
+    WORD_FILES_CTES + "," + segment_ctes("w_", _jobs_src("company_name1")),
     "SELECT doc_id AS job_id, term, pos, start FROM w_all")
 
 #: Segmented Chinese company names after stop words and synonyms.
 COMPANY_WORDS_ANALYSED_SQL = select_with(
-    WORD_FILES_CTES + "," + _segment_ctes("w_", _jobs_src("company_name1")),
-    f"SELECT doc_id AS job_id, term, pos FROM ({_analysed('w_coarse')}) a")
+    WORD_FILES_CTES + "," + segment_ctes("w_", _jobs_src("company_name1")),
+    f"SELECT doc_id AS job_id, term, pos FROM ({analysed_sql('w_coarse')}) a")
 
 #: Positional postings of the job text fields.
 JOB_POSTINGS_SQL = select_with(JOB_POSTINGS_CTES, "SELECT doc_id, field, term, pos FROM post")

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from hirelens.plans import browse, documents, loading, search, suggest, text
+from hirelens.plans import browse, documents, loading, search, streams, suggest, text
 
 CASES = [
     ("build_job_documents", documents.run_build_job_documents, documents.JOB_DOCUMENTS_SQL),
@@ -65,6 +65,9 @@ CASES = [
     ("normalize_keys", suggest.run_normalize_keys, suggest.INPUT_KEYS_SQL),
     ("build_suggestion_postings", suggest.run_build_suggestion_postings,
      suggest.SUGGESTION_POSTINGS_SQL),
+    ("search_batch", search.run_search_batch, search.BATCH_ANSWERS_SQL),
+    ("search_request_stream", streams.run_search_request_stream, search.BATCH_ANSWERS_SQL),
+    ("suggest_stream", streams.run_suggest_stream, suggest.TOP_SUGGESTIONS_SQL),
 ]
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
