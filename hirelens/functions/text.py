@@ -74,8 +74,8 @@ def fold(text: Column) -> Column:
 
 
 def fold_python(text: str) -> str:
-    """Reference folding in plain Python, for tests and tiny driver-side
-    inputs (a single query string)."""
+    """The same folding in plain Python, for tests and for tiny inputs on
+    the Spark driver (a single query string)."""
     lowered = text.lower()
     base = "".join(c for c in unicodedata.normalize("NFD", lowered)
                    if not unicodedata.combining(c))
