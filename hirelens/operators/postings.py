@@ -198,8 +198,12 @@ def build_suggestion_postings(suggestions: DataFrame) -> DataFrame:
 
 
 def write_suggestion_postings(postings: DataFrame, path: str) -> DataFrame:
-    """Write suggestion postings sorted by (variant, term) and read them back."""
-    (postings.repartitionByRange("variant", "term")
+    """Write suggestion postings sorted by (variant, term) and read them back.
+
+    Hash partitioning keeps every (variant, term) in one file, sorted, with
+    no sampling pass over the analysis (a range partitioner would run it
+    twice)."""
+    (postings.repartition("variant", "term")
      .sortWithinPartitions("variant", "term", "suggestion_id")
      .write.mode("errorifexists").parquet(path))
     return postings.sparkSession.read.parquet(path)
