@@ -319,10 +319,6 @@ def company_search_ctes(query: str, fields=("company_name1", "company_name2")) -
     return JOB_POSTINGS_CTES + "," + _phrase_query_ctes(query, list(fields))
 
 
-def _jobs_src(field: str) -> str:
-    return _job_field(field)
-
-
 #: Distinct trimmed stop terms.
 STOP_TERMS_SQL = select_with(WORD_FILES_CTES, "SELECT term FROM stop", recursive=False)
 
@@ -343,27 +339,27 @@ FROM name_pools
 """
 
 #: Grams of the English company names.
-COMPANY_GRAMS_SQL = select_with(ngram_ctes("g_", _jobs_src("company_name2")),
+COMPANY_GRAMS_SQL = select_with(ngram_ctes("g_", _job_field("company_name2")),
                             "SELECT doc_id AS job_id, term, pos FROM g_grams")
 
 #: Grams of the English company names without stop words.
 COMPANY_GRAMS_KEPT_SQL = select_with(
-    WORD_FILES_CTES + "," + ngram_ctes("g_", _jobs_src("company_name2")),
+    WORD_FILES_CTES + "," + ngram_ctes("g_", _job_field("company_name2")),
     "SELECT doc_id AS job_id, term, pos FROM g_grams WHERE term NOT IN (SELECT term FROM stop)")
 
 #: Longest-match segmentation of the Chinese company names.
 COMPANY_WORDS_SQL = select_with(
-    WORD_FILES_CTES + "," + segment_ctes("w_", _jobs_src("company_name1")),
+    WORD_FILES_CTES + "," + segment_ctes("w_", _job_field("company_name1")),
     "SELECT doc_id AS job_id, term, pos FROM w_coarse")
 
 #: Every dictionary word of the Chinese company names, overlaps included.
 COMPANY_ALL_WORDS_SQL = select_with(
-    WORD_FILES_CTES + "," + segment_ctes("w_", _jobs_src("company_name1")),
+    WORD_FILES_CTES + "," + segment_ctes("w_", _job_field("company_name1")),
     "SELECT doc_id AS job_id, term, pos, start FROM w_all")
 
 #: Segmented Chinese company names after stop words and synonyms.
 COMPANY_WORDS_ANALYSED_SQL = select_with(
-    WORD_FILES_CTES + "," + segment_ctes("w_", _jobs_src("company_name1")),
+    WORD_FILES_CTES + "," + segment_ctes("w_", _job_field("company_name1")),
     f"SELECT doc_id AS job_id, term, pos FROM ({analysed_sql('w_coarse')}) a")
 
 #: Positional postings of the job text fields.
