@@ -3,7 +3,6 @@ equal to answering each request alone."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from compare import duck, rows
 from hirelens import schemas
