@@ -89,6 +89,50 @@ def term_statistics(postings: DataFrame) -> DataFrame:
                     F.col("n_docs").cast("long"), "avg_len"))
 
 
+def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Term statistics after replacing the postings ``removed`` by ``added``,
+    from deltas instead of a pass over all postings.
+
+    Document frequencies move by the documents that lose or gain a term;
+    each field's document count and total length (``n_docs * avg_len``,
+    an integer recovered exactly) move by the removed and added documents'
+    lengths.  Terms whose frequency falls to zero disappear; a field with no
+    documents left disappears.  The result equals :func:`term_statistics`
+    over the updated postings.
+    """
+    def term_counts(postings: DataFrame, name: str) -> DataFrame:
+        return (postings.select("field", "term", "doc_id").distinct()
+                .groupBy("field", "term").agg(F.count(F.lit(1)).alias(name)))
+
+    def field_counts(postings: DataFrame, prefix: str) -> DataFrame:
+        lengths = postings.groupBy("field", "doc_id").agg(F.count(F.lit(1)).alias("_dl"))
+        return lengths.groupBy("field").agg(F.count(F.lit(1)).alias(f"{prefix}_docs"),
+                                            F.sum("_dl").alias(f"{prefix}_len"))
+
+    old_fields = stats.groupBy("field").agg(
+        F.first("n_docs").alias("old_docs"),
+        F.round(F.first("n_docs") * F.first("avg_len")).cast("long").alias("old_len"))
+    fields = (old_fields.join(field_counts(removed, "rm"), "field", "full_outer")
+              .join(field_counts(added, "add"), "field", "full_outer")
+              .select("field",
+                      (F.coalesce("old_docs", F.lit(0)) - F.coalesce("rm_docs", F.lit(0))
+                       + F.coalesce("add_docs", F.lit(0))).alias("n_docs"),
+                      (F.coalesce("old_len", F.lit(0)) - F.coalesce("rm_len", F.lit(0))
+                       + F.coalesce("add_len", F.lit(0))).alias("total_len"))
+              .where(F.col("n_docs") > 0))
+    terms = (stats.select("field", "term", "df")
+             .join(term_counts(removed, "rm"), ["field", "term"], "full_outer")
+             .join(term_counts(added, "add"), ["field", "term"], "full_outer")
+             .select("field", "term",
+                     (F.coalesce("df", F.lit(0)) - F.coalesce("rm", F.lit(0))
+                      + F.coalesce("add", F.lit(0))).alias("df"))
+             .where(F.col("df") > 0))
+    return (terms.join(F.broadcast(fields), "field")
+            .select("field", "term", F.col("df").cast("long"),
+                    F.col("n_docs").cast("long"),
+                    (F.col("total_len") / F.col("n_docs")).cast("double").alias("avg_len")))
+
+
 def forward_index(postings: DataFrame) -> DataFrame:
     """``(doc_id, field, tokens, dl)``: each document field's remaining
     tokens as a map from position to term, and their count.

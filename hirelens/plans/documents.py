@@ -15,7 +15,7 @@ from hirelens import schemas
 from hirelens.operators.loading import reconcile_load
 from hirelens.operators.documents import attach_function_ids, document_json, to_documents
 from hirelens.operators.postings import (build_job_index, forward_index, index_parts,
-                                         term_statistics)
+                                         updated_statistics)
 from hirelens.plans.common import documents, words
 from hirelens.session import materialise, run_folder
 from hirelens.sources.catalog import PublishedTable, create_database, empty_like
@@ -64,6 +64,7 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
     stored_docs = table.read("documents")
     stored_postings = table.read("postings")
     stored_forward = table.read("forward")
+    stored_stats = table.read("stats")
     fresh = build_job_index(new_docs, dictionary, stopwords, synonyms)
     ids = new_docs.select(F.col("job_id").alias("doc_id")).distinct()
     docs = (stored_docs.join(new_docs.select("job_id").distinct(), "job_id", "left_anti")
@@ -72,7 +73,9 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
         "documents": docs,
         "postings": lambda w: (stored_postings.join(ids, "doc_id", "left_anti")
                                .unionByName(fresh.postings.select(*stored_postings.columns))),
-        "stats": lambda w: term_statistics(w["postings"].drop("dl")),
+        "stats": lambda w: updated_statistics(
+            stored_stats, stored_postings.join(ids, "doc_id", "left_semi").drop("dl"),
+            w["postings"].join(ids, "doc_id", "left_semi").drop("dl")),
         "forward": lambda w: (stored_forward.join(ids, "doc_id", "left_anti")
                               .unionByName(forward_index(
                                   w["postings"].join(ids, "doc_id", "left_semi").drop("dl"))

@@ -12,6 +12,7 @@ from compare import duck, rows
 from hirelens import schemas
 from hirelens.plans.common import documents, words
 from hirelens.plans.documents import JOB_DOCUMENTS_SQL, job_search_table, rebuild_search_table
+from hirelens.operators.postings import term_statistics, updated_statistics
 from hirelens.plans.sync import sync_documents
 from hirelens.session import run_folder
 from hirelens.sources.tables import read_job_categories, read_job_changes
@@ -63,6 +64,9 @@ def test_sync_window_keeps_newest_version(spark, small_dir):
     again = rows(tuple(r) for r in twice.select(*schemas.DOCUMENT_COLUMNS).collect())
     assert again == got
     postings = table.read("postings")
+    stats = rows(tuple(r) for r in table.read("stats").select(
+        "field", "term", "df", "n_docs", "avg_len").collect())
+    assert stats == rows(tuple(r) for r in term_statistics(postings.drop("dl")).collect())
     assert postings.select("doc_id").distinct().join(
         table.read("documents").selectExpr("job_id AS doc_id"), "doc_id", "left_anti").count() == 0
 
@@ -106,3 +110,17 @@ def test_stream_restart_gives_the_same_table(spark, small_dir):
     want, ties = expected_documents(small_dir)
     assert {r[0] for r in a} == {r[0] for r in want} == {r[0] for r in b}
     assert without(a, ties) == without(want, ties) == without(b, ties)
+
+
+def test_statistics_move_by_deltas(spark):
+    schema = "doc_id long, field string, term string, pos int"
+    before = spark.createDataFrame(
+        [(1, "a", "x", 0), (1, "a", "y", 1), (2, "a", "x", 0), (3, "b", "z", 0)], schema)
+    added = spark.createDataFrame([(1, "a", "w", 0), (4, "a", "x", 0), (4, "a", "x", 1)],
+                                  schema)
+    removed = before.where("doc_id IN (1, 3)")
+    after = before.where("doc_id NOT IN (1, 3)").unionByName(added)
+    got = updated_statistics(term_statistics(before), removed, added)
+    assert rows(tuple(r) for r in got.collect()) == rows(
+        tuple(r) for r in term_statistics(after).collect())
+    assert {r.field for r in got.collect()} == {"a"}
