@@ -163,3 +163,24 @@ def test_empty_page_keeps_total(spark, small_dir, index):
     assert len(rows) == 1 and rows[0].rank is None and rows[0].total == index.documents.count()
     none = search_jobs(index, word_tables, {"query": "   ", "sort": 1}).collect()
     assert len(none) == 1 and none[0].total == 0
+
+
+def test_salary_bands_equal_a_plain_filter(spark, small_dir):
+    from hirelens.operators.search import salary_hits
+
+    docs = documents(spark, small_dir, with_categories=False).select(
+        "job_id", "district_id", "function_ids", "salary_from", "salary_to", "start_date")
+    sig_type = ("sig_id long, c struct<within:array<bigint>, districts:array<int>, "
+                "functions:array<bigint>, salary_from:double, salary_to:double, query:string>")
+    # Made-up request signatures: floor only, ceiling only, both, bounds
+    # outside every salary, and one without any criterion.
+    bounds = [(1, 30000.0, None), (2, None, 45000.0), (3, 10000.0, 60000.0),
+              (4, 1e9, None), (5, None, -1.0), (6, 0.0, 0.0), (7, None, None)]
+    sigs = spark.createDataFrame(
+        [(i, (None, None, None, lo, hi, None)) for i, lo, hi in bounds], sig_type)
+    got = {(r.sig_id, r.job_id) for r in salary_hits(docs, sigs).collect()}
+    rows_ = docs.collect()
+    want = {(i, r.job_id) for i, lo, hi in bounds for r in rows_
+            if (lo is None or (r.salary_from is not None and r.salary_from >= lo))
+            and (hi is None or (r.salary_to is not None and r.salary_to <= hi))}
+    assert got == want
