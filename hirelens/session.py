@@ -70,7 +70,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hirelens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under a fresh run folder of the shared folder
     and return a reader of it.
 
@@ -79,5 +79,5 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     which is far cheaper than a row checkpoint for large intermediates.
     """
     path = f"{run_folder(df.sparkSession, purpose)}/data"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
