@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.llm.decontamination import benchmark_leaks
+from hirelens.llm.exact_dedup import exact_duplicates
+from hirelens.llm.mixing import mix_sources
+from hirelens.llm.near_duplicates import near_duplicates
 from hirelens.llm.token_counts import count_tokens, default_tokenizer
 from hirelens.llm.token_files import read_token_files, write_token_files
 from hirelens.session import run_folder
@@ -17,6 +21,27 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def exact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal documents and the one of each group that stays."""
+    return exact_duplicates(_documents(spark, tables_dir))
+
+
+def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return benchmark_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates(_documents(spark, tables_dir))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every use of a document in the mix of sources."""
+    return mix_sources(_documents(spark, tables_dir)).select(
+        "doc_id", "source", "mix_tokens", "mix_weight", "mix_pass", "mix_position")
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return count_tokens(_documents(spark, tables_dir), default_tokenizer())
