@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.sizing import small_side
 from hirelens.llm.bloom import bloom_filter, may_contain
 from hirelens.llm.runs import Words, blocks, hashed_words, mixed
 from hirelens.session import materialise
@@ -183,3 +184,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     return (verified.groupBy("id", "item").agg(F.max(F.struct("n_equal", "n_words")).alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), F.col("best.n_words").alias("n_words"),
                     F.col("best.n_equal").alias("n_equal")))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found, as they are.
+    Rows with equal ids are judged each by its own text."""
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    leaks = benchmark_leaks(docs.select(row.alias("_row"), text_col), benchmark, "_row", text_col, **columns)
+    found = materialise(leaks.select("_row").distinct(), "leaks")
+    return (docs.withColumn("_row", row).join(small_side(found, 100_000), "_row", "left_anti")).select(*docs.columns)

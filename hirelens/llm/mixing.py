@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, repeat_limit: float = 1.5, entropy: float | Non
         "source", F.when(F.col("share") > 0, F.pow("share", F.lit(exponent)) / z).otherwise(0.0).alias("mix_weight"),
         F.when(F.col("share") > 0, F.round(F.pow("share", F.lit(exponent - 1)) * scale, 9)).otherwise(1.0).alias("repeats"),
         "tokens").withColumn("passes", F.floor("repeats"))
-    cuts = _last_pass(slim, plan, seed)
+    cuts = materialise(_last_pass(slim, plan, seed), "mix-plan")
     listed = sized.join(cuts, source.eqNullSafe(F.col("_source")))
     order = _block_order(seed, F.col("passes"), F.col("_block"))
     partial = (F.struct(order, F.col("_place")) <= F.struct("_cut_block", "_cut_place")) | (

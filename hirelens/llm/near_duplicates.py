@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hirelens.llm.bloom import bloom_filter, may_contain
 from hirelens.llm.components import connected_components
@@ -168,29 +169,19 @@ def linked_texts(keys: list[bytes], sides: np.ndarray, tree: int, prefixes: np.n
     return similar.sum(1), _nearest_root(similar)
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, trees: int = TREES,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, ``class_id``, ``n_links`` and ``n_copies``.
-
-    Two texts are linked if the Jaccard similarity of their sets of ``ngram``
-    neighbouring words is at least ``threshold``.  A class holds everything
-    connected by links; its id is its smallest document id.  ``n_links``
-    counts the different texts linked to this one, ``n_copies`` the rows with
-    the same words, this one included.
+def _classify(docs: DataFrame, threshold: float, ngram: int, trees: int,
+              id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows (id, key, name), and (key, component, first, n_links, n_copies) of
+    their texts; ``first`` orders rows by id and names the text's first."""
 
-    Words are compared in lower case without punctuation.  A text of fewer
-    words than ``ngram`` is one n-gram; a text without words equals only the
-    same text; null counts as empty.  Repeated rows and ids are copies like
-    any others; a class without ids has a null id.
-    """
     depth = matched_depth(threshold, trees)
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = materialise(_signatures(source, ngram, trees, depth), "signatures")
     texts = materialise(
-        signed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"),
-                                  F.min(F.struct(F.col("id").isNull(), "id", "name")).alias("first"),
+        signed.groupBy("key").agg(F.count("*").alias("n_copies"),
+                                  F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "name")).alias("first"),
                                   F.first("prefixes").alias("prefixes"))
-        .select("key", "first_id", "n_copies", F.col("first.name").alias("name"), "prefixes"), "texts")
+        .select("key", "first", "n_copies", F.col("first.name").alias("name"), "prefixes"), "texts")
 
     places = texts.select("key", "name", F.posexplode("prefixes").alias("tree", "prefix"))
     nodes = (places.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
@@ -221,12 +212,53 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, tre
     links = materialise(spread.join(named, "key").groupBy("tree", "prefix", "low", "high")
                         .applyInArrow(compare, "u binary, v binary, links bigint"), "links")
     components = connected_components(links.select("u", "v"))
-    classes = (texts.select("key", "first_id", "n_copies")
+    classes = (texts.select("key", "first", "n_copies")
                .join(links.groupBy(F.col("u").alias("key")).agg(F.sum("links").alias("n_links")), "key", "left")
                .join(components.withColumnRenamed("node", "key"), "key", "left")
-               .withColumn("component", F.coalesce("component", "key")))
-    smallest = classes.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named_classes = classes.join(smallest, "component").select(
-        "key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return signed.select("id", "key").join(named_classes, "key").select(
-        F.col("id").alias(id_col), "class_id", "n_links", "n_copies")
+               .select("key", "first", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                       F.coalesce("component", "key").alias("component")))
+    return signed.select("id", "key", "name"), materialise(classes, "text-classes")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, trees: int = TREES,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: id, ``class_id``, ``n_links`` and ``n_copies``.
+
+    Two texts are linked if the Jaccard similarity of their sets of ``ngram``
+    neighbouring words is at least ``threshold``.  A class holds everything
+    connected by links; its id is its smallest document id.  ``n_links``
+    counts the different texts linked to this one, ``n_copies`` the rows with
+    the same words, this one included.
+
+    Words are compared in lower case without punctuation.  A text of fewer
+    words than ``ngram`` is one n-gram; a text without words equals only the
+    same text; null counts as empty.  Repeated rows and ids are copies like
+    any others; a class without ids has a null id.
+    """
+    rows, classes = _classify(docs, threshold, ngram, trees, id_col, text_col)
+    smallest = classes.groupBy("component").agg(F.min("first").alias("first")).select("component", F.col("first.id").alias("class_id"))
+    named = classes.join(smallest, "component").select("key", "class_id", "n_links", "n_copies")
+    return rows.join(named, "key").select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies")
+
+
+def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, trees: int = TREES,
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each class the one with
+    the smallest id stays, one without an id only if the class has no other,
+    and of repeated rows one."""
+    _, classes = _classify(docs, threshold, ngram, trees, id_col, text_col)
+    first = classes.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.name").alias("_name"))
+
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = []
+            for a, b in blocks(batch.column(1)):
+                texts = batch.column(1).slice(a, b - a)
+                names.append(_row_names(_text_keys(texts, hashed_words(texts)), batch.column(0).slice(a, b - a)))
+            names = np.concatenate(names) if names else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(names.view(np.int64))], [*batch.schema.names[2:], "_name"])
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    tagged = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), *docs.columns)
+    schema = StructType([*docs.schema.fields, StructField("_name", LongType())])
+    return tagged.mapInArrow(tag, schema).join(first, "_name").dropDuplicates(["_name"]).select(*docs.columns)

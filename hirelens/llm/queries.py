@@ -6,14 +6,20 @@ one result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.llm.decontamination import benchmark_leaks
 from hirelens.llm.exact_dedup import exact_duplicates
+from hirelens.llm.html_text import extract_main_text
 from hirelens.llm.mixing import mix_sources
 from hirelens.llm.near_duplicates import near_duplicates
+from hirelens.llm.quality import learn_quality, score_quality
+from hirelens.llm.samples import held_out
+from hirelens.llm.secret_spans import find_secrets, learn_field
 from hirelens.llm.token_counts import count_tokens, default_tokenizer
 from hirelens.llm.token_files import read_token_files, write_token_files
+from hirelens.llm.toxicity import learn_toxicity, score_toxicity
 from hirelens.session import run_folder
 
 
@@ -26,6 +32,44 @@ def exact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(_documents(spark, tables_dir))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three folds."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    fold = held_out(F.col("doc_id"), folds=3, fold=1)
+    scored = score_toxicity(docs, learn_toxicity(docs, labels.where(~fold)), threshold=0.7)
+    return scored.select("doc_id", fold.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four of five folds."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    fold = held_out(F.col("doc_id"), folds=5, fold=0)
+    scored = score_quality(docs, learn_quality(docs, labels.where(~fold)), threshold=0.3)
+    return scored.select("doc_id", fold.alias("held_out"), "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of the pattern
+    matches, and all spans as kind:start:end."""
+    docs = _documents(spark, tables_dir)
+    found = find_secrets(docs, learn_field(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "learned")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
 def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return benchmark_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -203,14 +203,34 @@ def _pretoken_begins(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return begins[:n]
 
 
+def _piece_begins(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where words and what stands between them begin."""
+    begins = np.zeros(len(points) + 1, bool)
+    begins[text_starts] = True
+    for edges in word_bounds(points, text_starts):
+        begins[edges] = True
+    return begins[:-1]
+
+
 def pretokens(texts: pa.StringArray) -> Pretokens:
     """Split every text into pre-tokens and number the distinct ones."""
+    return split_texts(texts, _pretoken_begins)
+
+
+def pieces(texts: pa.StringArray) -> Pretokens:
+    """Split every text into words and gaps and number the distinct ones."""
+    return split_texts(texts, _piece_begins)
+
+
+def split_texts(texts: pa.StringArray, begins_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Pretokens:
+    """Cut texts without gaps where ``begins_of`` (characters, begins of the
+    texts) is true, and number the distinct parts."""
     bounds, offsets = [], np.zeros(len(texts) + 1, np.int64)
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
     for a, b in blocks(texts):
         points, starts = code_points(texts.slice(a, b - a))
         if len(points):
-            begins = np.flatnonzero(_pretoken_begins(points, starts))
+            begins = np.flatnonzero(begins_of(points, starts))
             widths = 1 + (points > 0x7F) + (points > 0x7FF).astype(np.int32) + (points > 0xFFFF)
             places = np.cumsum(widths, dtype=np.int32) - widths + ends[a]
             offsets[a + 1:b + 1] = offsets[a] + np.searchsorted(begins, starts[1:])
