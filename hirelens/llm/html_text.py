@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.session import materialise
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -211,7 +213,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     votes = (source.where("host is not null").select("host", "html").mapInArrow(vote, "host string, path string")
              .where("path is not null").groupBy("host", "path").agg(F.count("*").alias("n")))
-    winners = votes.groupBy("host").agg(F.max(F.struct("n", "path")).alias("won")).select("host", F.col("won.path").alias("path"))
+    winners = materialise(votes.groupBy("host").agg(F.max(F.struct("n", "path")).alias("won"))
+                          .select("host", F.col("won.path").alias("path")), "host-paths")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -36,7 +36,7 @@ STEP = 256
 SHARD_IDS = 8_000_000
 
 #: Distinct pre-tokens that a worker remembers between batches.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_500_000
 
 
 class Encoder:

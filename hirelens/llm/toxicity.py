@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.runs import Pretokens, hashed_words, pieces, shingles
+from hirelens.llm.runs import Pretokens, blocks, hashed_words, pieces, shingles
 from hirelens.llm.samples import fit_logistic, labelled_sample
 
 #: Labelled documents that a model learns from, at most.
@@ -52,6 +52,9 @@ sagte sagt schrieb nannte behauptete laut
 dit disait écrit appelé selon
 dijo dice escribió llamó según""".split()
 
+#: Text handled at once, which bounds a worker's memory.
+BLOCK_BYTES = 1 << 22
+
 CLAUSE_END = r"[.!?;:\n]"
 
 #: Symbols of the words, then those that transducers make of them.
@@ -127,6 +130,11 @@ def _symbols(split: Pretokens, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray
 def clause_features(texts: pa.StringArray, lexicon: Lexicon) -> np.ndarray:
     """Per text: for each kind of match the logarithm of its summed weight,
     then that of all matches, and their weight for each hundred words."""
+    parts = [_block_features(texts.slice(a, b - a), lexicon) for a, b in blocks(texts, BLOCK_BYTES)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(KINDS) + 2))
+
+
+def _block_features(texts: pa.StringArray, lexicon: Lexicon) -> np.ndarray:
     split = pieces(pc.utf8_lower(texts))
     sums = np.zeros((len(texts), len(KINDS)))
     if len(split.codes):
@@ -159,7 +167,7 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
     word pairs, count as one document."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(x, y - x) for b in batches for x, y in blocks(b.column(0), BLOCK_BYTES)):
             hashes, offsets = shingles(hashed_words(batch.column(0)), 2)
             filled = np.flatnonzero(np.diff(offsets))
             if len(filled):
@@ -168,7 +176,7 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(least.view(np.int64))], ["text", "label", "least"])
 
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(x, y - x) for b in batches for x, y in blocks(b.column(0), BLOCK_BYTES)):
             split = pieces(pc.utf8_lower(batch.column(0)))
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             rows = np.repeat(np.arange(len(batch)), np.diff(split.offsets))
