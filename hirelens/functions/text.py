@@ -19,7 +19,7 @@ HAN_CHAR = r"\p{IsHan}"
 OTHER_RUN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 #: Pieces that cover a text completely: Han runs, other letter/digit runs,
 #: and separator runs, in text order.
-PIECES = rf"({HAN_CHAR}+|{OTHER_RUN}|[^\p{{L}}\p{{Nd}}]+)"
+PIECES = rf"({HAN_CHAR}+|{OTHER_RUN}|[^\p{{L}}\p{{Nd}}\p{{IsHan}}]+)"
 #: Words of the standard analyser: every Han character alone, every other
 #: letter/digit run whole.
 STANDARD_WORD = rf"({HAN_CHAR}|{OTHER_RUN})"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-_CANONICAL_ID = re.compile(r"^(0|[1-9][0-9]*)$")
+_CANONICAL_ID = re.compile(r"0|[1-9][0-9]*", re.ASCII)
 
 
 def present(value) -> bool:
@@ -33,7 +33,8 @@ def canonical_ids(ids: Sequence[str]) -> list[int]:
     ``' 1002'``, ``'01003'`` and ``'abc'`` equal no id's text, so they drop
     out; the rest become integers so the predicate reaches the Parquet scan.
     """
-    return sorted({int(s) for s in ids if s is not None and _CANONICAL_ID.match(s)})
+    found = {int(s) for s in ids if s is not None and len(s) < 20 and _CANONICAL_ID.fullmatch(s)}
+    return sorted(i for i in found if i < 1 << 63)
 
 
 def ids_predicate(ids: Sequence[str]) -> Column:

@@ -175,7 +175,7 @@ def missing_categories(categories: DataFrame, pools: DataFrame) -> DataFrame:
     trimming (case-sensitive), with the first pool idx of each."""
     wanted = (pools.where(F.col("pool") == "category")
               .select(trim_blank(F.col("value")).alias("name"), "idx")
-              .where(F.length("name") > 0)
+              .where(F.col("name").isNotNull())
               .groupBy("name").agg(F.min("idx").alias("first_idx")))
     have = categories.select(trim_blank(F.col("name")).alias("name"))
     return wanted.join(have, "name", "left_anti")

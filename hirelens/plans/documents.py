@@ -39,7 +39,7 @@ def rebuild_search_table(table: PublishedTable, docs: DataFrame, dictionary: Dat
     expected = docs.count()
     table.replace(version, index_parts(docs, dictionary, stopwords, synonyms),
                   expected={"documents": expected})
-    return table.spark.table(table.view("documents"))
+    return table.read("documents", version).select(F.lit(version).alias("version"), "*")
 
 
 def purge_documents(table: PublishedTable, version: str) -> DataFrame:
@@ -133,6 +133,23 @@ def run_rebuild_search_table(spark: SparkSession, tables_dir: str,
     return out.select("version", *schemas.DOCUMENT_COLUMNS)
 
 
+def run_write_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all documents into a table that already holds those of the
+    oldest postings, and read the table back."""
+    table = job_search_table(spark, "write")
+    word_tables = words(spark, tables_dir)
+    docs = documents(spark, tables_dir)
+    rebuild_search_table(table, docs.where(F.col("job_id") < 5000), *word_tables, version="0")
+    return upsert_documents(table, docs, *word_tables, version="1").select(*schemas.DOCUMENT_COLUMNS)
+
+
+def run_purge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the documents, then delete every one of them."""
+    table = job_search_table(spark, "purge")
+    rebuild_search_table(table, documents(spark, tables_dir), *words(spark, tables_dir), version="0")
+    return purge_documents(table, version="1").select(*schemas.DOCUMENT_COLUMNS)
+
+
 def run_reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the posting table with the document table written from it."""
     written = run_build_job_documents(spark, tables_dir)

@@ -210,7 +210,7 @@ have AS (
   SELECT regexp_replace(name, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS name FROM categories),
 missing AS (
   SELECT name, min(idx) AS first_idx FROM pool
-  WHERE name <> '' AND name NOT IN (SELECT name FROM have) GROUP BY name)
+  WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM have) GROUP BY name)
 SELECT category_id, name, created_at, updated_at FROM categories
 UNION ALL
 SELECT (SELECT max(category_id) FROM categories)

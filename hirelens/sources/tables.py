@@ -20,9 +20,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
-    """Read one table; with ``schema`` the declared types are enforced."""
+    """Read one table; with ``schema`` the declared types are enforced and a
+    missing column is an error, not a column of nulls."""
     reader = spark.read
     if schema is not None:
+        found = {c.lower() for c in reader.parquet(table_path(tables_dir, name)).columns}
+        missing = [c for c in schema.names if c.lower() not in found]
+        if missing:
+            raise ValueError(f"table {name} has no column {', '.join(missing)}")
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
 

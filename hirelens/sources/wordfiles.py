@@ -68,9 +68,9 @@ def load_dictionary(words: DataFrame, column: str = "term") -> DataFrame:
 def load_pools(pools: DataFrame) -> DataFrame:
     """Name pools keyed by (pool, idx), values unchanged, with pool_size for
     cyclic lookup (``idx = row_index mod pool_size``)."""
-    rows = pools.select("pool", F.col("idx").cast("int").alias("idx"), "value").dropDuplicates(["pool", "idx"])
+    rows = pools.select("pool", F.col("idx").cast("int").alias("idx"), "value")
     sizes = rows.groupBy("pool").agg(F.count(F.lit(1)).cast("int").alias("pool_size"))
-    return rows.join(F.broadcast(sizes), "pool").select("pool", "idx", "value", "pool_size")
+    return rows.join(sizes, "pool").select("pool", "idx", "value", "pool_size")
 
 
 def word_files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,14 +2,16 @@
 
 Each micro-batch is compacted to the newest row per job_id, turned into
 documents, kept only where it beats the stored document, and upserted as a
-new published version named by the batch id.  A replayed batch finds its
-version already published and does nothing, so restarts from the saved
-progress neither lose nor double-apply changes.  Late rows need no
-watermark: the newest version wins whatever the arrival order.
+new published version.  Every attempt writes tables of its own, so a stop
+between writing and publishing leaves nothing that the next attempt trips
+over.  Applying a batch again changes nothing, and late rows need no
+watermark: the newest version wins whatever the order.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import schemas
@@ -20,20 +22,17 @@ from hirelens.sources.catalog import PublishedTable
 
 
 def batch_version(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+    """A version name for one attempt at a batch."""
+    return f"b{batch_id:012d}_{uuid.uuid4().hex[:10]}"
 
 
 def apply_change_batch(table: PublishedTable, batch: DataFrame, batch_id: int,
                        job_categories: DataFrame, word_tables) -> None:
-    """Upsert one micro-batch of feed rows (idempotent per batch id)."""
-    version = batch_version(batch_id)
-    current = table.current_version()
-    if current is not None and current.startswith("b") and current >= version:
-        return
+    """Upsert one micro-batch of feed rows; repeating it changes nothing."""
     feed = batch.select(*schemas.JOB_COLUMNS)
     candidates = to_documents(latest_rows(feed), job_categories)
     changed = newer_than_stored(candidates, table.read("documents").drop("version"))
-    upsert_documents(table, changed, *word_tables, version=version)
+    upsert_documents(table, changed, *word_tables, version=batch_version(batch_id))
 
 
 def start_sync_stream(spark: SparkSession, feed_path: str, table: PublishedTable,
