@@ -91,11 +91,11 @@ def test_secrets_by_pattern_and_by_field(spark):
     secret = lambda n: "".join(draw.choices("0123456789abcdef", k=n))
     rows = [(i, " ".join([*prose(draw, 20), f'token = "{secret(40)}"', *prose(draw, 20)])) for i in range(150)]
     rows += [(200 + i, " ".join(prose(draw, 40))) for i in range(150)]
-    odd = {900: "é PASSWORD: hunter2x, api_key=abc, AKIA" + "A1" * 9, 901: None, 902: "", 903: f'the credential = "{secret(22)}" here',
+    odd = {900: "é PASSWORD: hunter2x, api_key=abc, AKIA" + "A1" * 9, 901: None, 902: "", 903: " ".join([*prose(draw, 20), f'credential = "{secret(22)}"', *prose(draw, 20)]),
            904: "key " + "ab1" * 8}
     docs = spark.createDataFrame(rows + list(odd.items()), "doc_id long, text string")
     found = {r.doc_id: [(s.kind, (odd | dict(rows))[r.doc_id][s.start:s.end]) for s in r.secrets]
-             for r in find_secrets(docs, learn_field(docs)).collect()}
+             for r in find_secrets(docs, learn_field(docs.where("doc_id < 900"))).collect()}
     assert len(found) == len(rows) + len(odd)
     assert found[900] == [("assign", "PASSWORD: hunter2x"), ("access", "AKIA" + "A1" * 9)]
     assert found[901] == found[902] == []
