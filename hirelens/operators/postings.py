@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators import tokens as T
+from hirelens.session import materialise
 
 #: Fields indexed with dictionary segmentation.
 WORD_FIELDS = ["name", "company_name1"]
@@ -31,6 +32,8 @@ WORD_FIELDS = ["name", "company_name1"]
 NGRAM_FIELDS = ["company_name2"]
 #: Fields a text query searches; ``name`` is indexed but never searched.
 SEARCHED_FIELDS = ["company_name1", "company_name2"]
+#: How postings are sorted.
+TERM_ORDER = ["field", "term", "doc_id", "pos"]
 
 
 def field_texts(docs: DataFrame, fields: list[str], id_col: str = "job_id") -> DataFrame:
@@ -162,6 +165,14 @@ def build_job_index(documents: DataFrame, dictionary: DataFrame, stopwords: Data
     return JobIndex(documents, postings, term_statistics(bare), forward_index(bare))
 
 
+def in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows sorted over files by ``keys``.
+
+    They are written first, so that the sampling of the range partitioner
+    reads files and does not analyse the text again."""
+    return materialise(rows, "unsorted-postings").repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def index_parts(documents: DataFrame, dictionary: DataFrame, stopwords: DataFrame,
                 synonyms: DataFrame) -> dict:
     """The index tables as steps, in writing order: each step builds its
@@ -169,18 +180,14 @@ def index_parts(documents: DataFrame, dictionary: DataFrame, stopwords: DataFram
     the written documents, then statistics and the forward index from the
     written postings), so text is tokenised once.  Each table is laid out
     for its lookups: documents range-partitioned and sorted by job_id;
-    postings hash-partitioned on (field, term) and sorted, so every term
-    sits in one file and its row groups are skipped by any other term's
-    lookup; the forward index sorted by doc_id.  Postings and the forward
-    index use hash partitioning because a range partitioner's sampling pass
-    would run the whole tokenisation a second time."""
+    postings range-partitioned and sorted by term and document, so a lookup
+    skips the row groups of other terms and a frequent term spans several
+    files; the forward index sorted by doc_id."""
     return {
         "documents": lambda w: (documents.repartitionByRange("job_id")
                                 .sortWithinPartitions("job_id")),
-        "postings": lambda w: (with_field_lengths(build_job_postings(
-            w["documents"], dictionary, stopwords, synonyms))
-            .repartition("field", "term")
-            .sortWithinPartitions("field", "term", "doc_id", "pos")),
+        "postings": lambda w: in_order(with_field_lengths(build_job_postings(
+            w["documents"], dictionary, stopwords, synonyms)), *TERM_ORDER),
         "stats": lambda w: term_statistics(w["postings"].drop("dl")),
         "forward": lambda w: (forward_index(w["postings"].drop("dl"))
                               .sortWithinPartitions("doc_id", "field")),
@@ -242,12 +249,8 @@ def build_suggestion_postings(suggestions: DataFrame) -> DataFrame:
 
 
 def write_suggestion_postings(postings: DataFrame, path: str) -> DataFrame:
-    """Write suggestion postings sorted by (variant, term) and read them back.
-
-    Hash partitioning keeps every (variant, term) in one file, sorted, with
-    no sampling pass over the analysis (a range partitioner would run it
-    twice)."""
-    (postings.repartition("variant", "term")
-     .sortWithinPartitions("variant", "term", "suggestion_id")
+    """Write suggestion postings sorted by term and suggestion, so that a
+    frequent prefix spans several files, and read them back."""
+    (in_order(postings, "variant", "term", "suggestion_id")
      .write.mode("errorifexists").parquet(path))
     return postings.sparkSession.read.parquet(path)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.operators.loading import reconcile_load
 from hirelens.operators.documents import attach_function_ids, document_json, to_documents
-from hirelens.operators.postings import (build_job_index, forward_index, index_parts,
-                                         updated_statistics)
+from hirelens.operators.postings import (TERM_ORDER, build_job_index, forward_index, in_order,
+                                         index_parts, updated_statistics)
 from hirelens.plans.common import documents, words
 from hirelens.session import materialise, run_folder
 from hirelens.sources.catalog import PublishedTable, create_database, empty_like
@@ -71,8 +71,9 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
             .unionByName(new_docs.select(*stored_docs.columns)))
     frames = {
         "documents": docs,
-        "postings": lambda w: (stored_postings.join(ids, "doc_id", "left_anti")
-                               .unionByName(fresh.postings.select(*stored_postings.columns))),
+        "postings": lambda w: in_order(
+            stored_postings.join(ids, "doc_id", "left_anti")
+            .unionByName(fresh.postings.select(*stored_postings.columns)), *TERM_ORDER),
         "stats": lambda w: updated_statistics(
             stored_stats, stored_postings.join(ids, "doc_id", "left_semi").drop("dl"),
             w["postings"].join(ids, "doc_id", "left_semi").drop("dl")),

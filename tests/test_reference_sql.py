@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from hirelens.plans import browse, documents, loading, search, streams, suggest, text
+from hirelens.plans import browse, documents, loading, reports, search, streams, suggest, text
 
 CASES = [
     ("build_job_documents", documents.run_build_job_documents, documents.JOB_DOCUMENTS_SQL),
@@ -67,6 +67,10 @@ CASES = [
      suggest.SUGGESTION_POSTINGS_SQL),
     ("search_batch", search.run_search_batch, search.BATCH_ANSWERS_SQL),
     ("search_request_stream", streams.run_search_request_stream, search.BATCH_ANSWERS_SQL),
+    ("suggest_by_type", suggest.run_suggest_by_type, suggest.TOP_SUGGESTIONS_BY_TYPE_SQL),
+    ("duplicate_postings", reports.run_duplicate_postings, reports.DUPLICATE_POSTINGS_SQL),
+    ("market_report", reports.run_market_report, reports.MARKET_REPORT_SQL),
+    ("build_suggestions", reports.run_build_suggestions, reports.COMPANY_SUGGESTIONS_SQL),
     ("suggest_stream", streams.run_suggest_stream, suggest.TOP_SUGGESTIONS_SQL),
 ]
 
