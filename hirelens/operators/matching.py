@@ -85,8 +85,7 @@ def match_phrase(postings: DataFrame, qtokens: DataFrame, forward: DataFrame | N
     candidates = (postings.select("doc_id", "field", "term", "pos")
                   .join(anchors, ["field", "term"])
                   .select("qkey", "field", "doc_id", (F.col("pos") - F.col("ap")).alias("s")))
-    fwd = forward if forward is not None else forward_index(postings.select(
-        "doc_id", "field", "term", "pos"))
+    fwd = forward if forward is not None else forward_index(postings)
     phrases = small_side(queries.select("qkey", "field", "phrase"))
     verified = (candidates.join(phrases, ["qkey", "field"])
                 .join(fwd.select("doc_id", "field", "tokens", "dl"), ["doc_id", "field"])

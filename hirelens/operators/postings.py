@@ -138,13 +138,15 @@ def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -
 
 def forward_index(postings: DataFrame) -> DataFrame:
     """``(doc_id, field, tokens, dl)``: each document field's remaining
-    tokens as a map from position to term, and their count.
+    tokens as a map from position to term, and their count, which is taken
+    from the postings if they carry it, as they may be those of a few terms.
 
     One aggregation keyed on the document; a group is one document's field,
     at most a few hundred tokens."""
+    length = F.first("dl") if "dl" in postings.columns else F.count(F.lit(1))
     return (postings.groupBy("doc_id", "field")
             .agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("tokens"),
-                 F.count(F.lit(1)).cast("int").alias("dl")))
+                 length.cast("int").alias("dl")))
 
 
 @dataclass

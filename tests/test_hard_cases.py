@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators.filters import canonical_ids
+from hirelens.operators.postings import TERM_ORDER, in_order
 from hirelens.operators.search import search_batch
 from hirelens.plans.common import documents, job_index, words
 from hirelens.plans.documents import job_search_table, rebuild_search_table, run_purge_documents, run_write_documents
@@ -73,3 +74,16 @@ def test_streams_with_new_progress_answer_elsewhere():
 def test_written_and_purged_documents(spark, small_dir):
     assert run_write_documents(spark, small_dir).count() == read_jobs(spark, small_dir).count()
     assert run_purge_documents(spark, small_dir).count() == 0
+
+
+def test_a_term_of_every_document_spans_several_sorted_parts(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "'name' AS field", "'shared' AS term", "0 AS pos")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        parts = (in_order(rows, *TERM_ORDER).groupBy(F.spark_partition_id().alias("part"))
+                 .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).orderBy("low").collect())
+    finally:
+        spark.conf.unset(setting)
+    assert len(parts) > 4
+    assert all(a.high < b.low for a, b in zip(parts, parts[1:]))

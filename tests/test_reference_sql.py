@@ -49,6 +49,7 @@ CASES = [
     ("score_bm25", text.run_score_bm25, text.FIELD_SCORES_SQL),
     ("match_company", text.run_match_company, text.COMPANY_SCORES_SQL),
     ("search_jobs", search.run_search_jobs, search.DATE_SEARCH_SQL),
+    ("search_documents", search.run_search_documents, search.DOCUMENT_SEARCH_SQL),
     ("order_by_relevance", search.run_order_by_relevance, search.RELEVANCE_SEARCH_SQL),
     ("validate_search_requests", search.run_validate_search_requests,
      search.VALID_REQUESTS_SQL),
@@ -84,6 +85,10 @@ def test_matches_sql_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 
+def test_document_search_finds_rows(spark, small_dir):
+    assert duck(small_dir).sql(search.DOCUMENT_SEARCH_SQL).fetchall()[0][1] > 0
+
+
 def test_append_jobs_matches_sql(spark, small_dir):
     assert_same(loading.run_append_jobs(spark, small_dir), duck(small_dir),
                 loading.APPENDED_JOBS_SQL)
