@@ -47,7 +47,7 @@ def purge_documents(table: PublishedTable, version: str) -> DataFrame:
     all parts; returns the documents read through the published name."""
     frames = {part: empty_like(table.read(part)) for part in table.parts}
     table.replace(version, frames, expected={part: 0 for part in table.parts})
-    return table.spark.table(table.view("documents")).drop("version")
+    return table.read("documents")
 
 
 def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: DataFrame,
@@ -85,7 +85,7 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
     expected = stored_docs.join(new_docs.select("job_id"), "job_id", "left_anti").count() \
         + new_docs.select("job_id").distinct().count()
     table.replace(version, frames, expected={"documents": expected})
-    return table.spark.table(table.view("documents")).drop("version")
+    return table.read("documents")
 
 
 # ------------------------------------------------------------- runnable jobs

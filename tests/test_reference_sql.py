@@ -67,6 +67,8 @@ CASES = [
     ("build_suggestion_postings", suggest.run_build_suggestion_postings,
      suggest.SUGGESTION_POSTINGS_SQL),
     ("search_batch", search.run_search_batch, search.BATCH_ANSWERS_SQL),
+    ("search_near", search.run_search_near, search.NEAR_ANSWERS_SQL),
+    ("search_facets", search.run_search_facets, search.FACETS_SQL),
     ("search_request_stream", streams.run_search_request_stream, search.BATCH_ANSWERS_SQL),
     ("suggest_by_type", suggest.run_suggest_by_type, suggest.TOP_SUGGESTIONS_BY_TYPE_SQL),
     ("duplicate_postings", reports.run_duplicate_postings, reports.DUPLICATE_POSTINGS_SQL),
