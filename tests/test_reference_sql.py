@@ -91,6 +91,12 @@ def test_document_search_finds_rows(spark, small_dir):
     assert duck(small_dir).sql(search.DOCUMENT_SEARCH_SQL).fetchall()[0][1] > 0
 
 
+@pytest.mark.parametrize("sql", [search.NEAR_ANSWERS_SQL, search.FACETS_SQL], ids=["near", "facets"])
+def test_batch_examples_find_rows(small_dir, sql):
+    column = "job_id" if "job_id, p.distance_km" in sql else "value"
+    assert duck(small_dir).sql(f"SELECT count({column}) FROM ({sql})").fetchone()[0] > 0
+
+
 def test_append_jobs_matches_sql(spark, small_dir):
     assert_same(loading.run_append_jobs(spark, small_dir), duck(small_dir),
                 loading.APPENDED_JOBS_SQL)
