@@ -94,7 +94,7 @@ def test_document_search_finds_rows(spark, small_dir):
 @pytest.mark.parametrize("sql", [search.NEAR_ANSWERS_SQL, search.FACETS_SQL], ids=["near", "facets"])
 def test_batch_examples_find_rows(small_dir, sql):
     column = "job_id" if "job_id, p.distance_km" in sql else "value"
-    assert duck(small_dir).sql(f"SELECT count({column}) FROM ({sql})").fetchone()[0] > 0
+    assert duck(small_dir).sql(f"SELECT count({column}) FROM ({sql})").fetchall()[0][0] > 0
 
 
 def test_append_jobs_matches_sql(spark, small_dir):
