@@ -22,11 +22,11 @@ from hirelens.llm.bloom import bloom_filter, may_contain
 from hirelens.llm.runs import Words, blocks, hashed_words, mixed
 from hirelens.session import materialise
 
-#: 1 marks a compared word, 0 an ignored one.  Masks without zeros of the
-#: shorter lengths find items with fewer words than the others span.
-MASKS = ("110110110111", "111011001011", "101101111001", "11111")
+#: 1 marks a compared word, 0 an ignored one.  Wherever four fifths of the words
+#: agree, and five at least, one of these masks fits; chance hits are left to
+#: the comparison of all words.
+MASKS = ("11111", "101111", "110111", "111011", "111101", "1100111")
 
-#: Items of fewer words than the long masks use the last, short mask.
 _SPAN = max(map(len, MASKS))
 
 #: A passage leaks if this share of its words agrees ...
@@ -77,13 +77,11 @@ def _benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFr
         for batch in batches:
             words = hashed_words(batch.column(1))
             found = [[] for _ in range(len(batch))]
-            sizes = np.diff(words.offsets)
             for mask in MASKS:
                 places, hashes = seed_hashes(words, mask)
                 rows = np.searchsorted(words.offsets, places, "right") - 1
                 for row, place, seed in zip(rows, places - words.offsets[rows], hashes.view(np.int64)):
-                    if (sizes[row] < _SPAN) == (mask == MASKS[-1]):
-                        found[row].append({"place": int(place), "seed": int(seed)})
+                    found[row].append({"place": int(place), "seed": int(seed)})
             texts = [words.hashes[a:b].tobytes() for a, b in zip(words.offsets[:-1], words.offsets[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.binary()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from hirelens.llm.components import connected_components
-from hirelens.llm.decontamination import best_stretch, benchmark_leaks, drop_leaks
+from hirelens.llm.decontamination import MASKS, best_stretch, benchmark_leaks, drop_leaks
 from hirelens.llm.exact_dedup import exact_duplicates
 from hirelens.llm.near_duplicates import keep_one_per_class, linked_texts, matched_depth, near_duplicates
 from hirelens.llm.runs import hashed_words, shingles
@@ -129,6 +130,22 @@ def test_leaks_survive_substitutions_and_spare_the_rest(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_mask_fits_however_words_are_replaced():
+    """Longer passages have a half of 13 to 25 words that agrees as well."""
+    fits = re.compile("|".join(m.replace("0", ".") for m in MASKS))
+    for length in range(5, 26):
+        for places in itertools.combinations(range(length), min(length // 5, length - 5)):
+            assert fits.search("".join("0" if i in places else "1" for i in range(length))), (length, places)
+
+
+def test_leaks_with_a_fifth_of_the_words_replaced(spark):
+    items = [prose(60, 16), prose(61, 20), prose(62, 18)]
+    texts = [changed(items[0], [4, 8, 12]), changed(items[1], [3, 7, 11, 15]), changed(items[2], [4, 8, 13])]
+    docs, benchmark = (spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} long, text string")
+                       for rows, name in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_best_stretch_is_the_longest():
     draws = np.random.default_rng(3)
     for _ in range(50):
