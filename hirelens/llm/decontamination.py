@@ -4,8 +4,8 @@ A seed mask lays over neighbouring words and ignores some of them, so that its
 hash survives a replaced word at an ignored position.  Hashes of the documents
 are thinned by a fixed-size filter of the benchmark's hashes and then joined
 with them.  Around each hit the words of document and benchmark item are laid
-side by side, and the longest stretch that agrees but for a few substitutions
-decides.
+side by side, and the longest stretch that agrees but for a few replaced, added
+or missing words decides.
 """
 
 from __future__ import annotations
@@ -32,9 +32,18 @@ _SPAN = max(map(len, MASKS))
 #: A passage leaks if this share of its words agrees ...
 AGREEMENT = 0.8
 
-#: ... over at least half of the item, but no less than LEAST_WORDS (or all of
-#: a shorter item) and no more than ENOUGH_WORDS.
-LEAST_WORDS, ENOUGH_WORDS = 13, 50
+#: ... over this many words, or over all of a shorter item.
+LEAST_WORDS = 13
+
+#: Words that one leak can have added or missing in one place: with more, the
+#: parts on both sides are leaks by themselves or none.
+_SLIP = 5
+
+#: Shifts between document and item that are joined at once.
+_BAND = 64
+
+#: Words compared on both sides of a seed.
+_MARGIN = 100
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -52,9 +61,42 @@ def seed_hashes(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return places, mixed(total[places])
 
 
-def needed_words(length: int) -> int:
-    """Words of an item of this length that a leak has to cover."""
-    return min(length, ENOUGH_WORDS, max(LEAST_WORDS, -(-length // 2)))
+def is_leak(length: int, stretch: int, equal: int) -> bool:
+    """Whether a stretch with so many equal words gives away an item of this length."""
+    return stretch >= LEAST_WORDS or equal >= AGREEMENT * length
+
+
+def agreeing_words(item: np.ndarray, text: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Whether item and text agree, word by word, where the text may lag behind
+    the item's places by ``low`` to ``high`` words.  Added words count as words
+    that differ.  Of all ways to lay them side by side, the one with the most
+    equal and fewest differing words is taken."""
+    places = np.arange(len(item))
+    if low == high:
+        inside = places[max(0, -low):max(0, min(len(item), len(text) - low))]
+        return text[inside + low] == item[inside]
+    shifts = np.arange(low, high + 1)
+    at = places[:, None] + shifts
+    equal = (text[np.clip(at, 0, len(text) - 1)] == item[:, None]) & (at >= 0) & (at < len(text))
+    scores = np.zeros((len(item) + 1, len(shifts)), np.int64)
+    for i in places:
+        best = scores[i] + np.where(equal[i], 1, -4)
+        best[:-1] = np.maximum(best[:-1], scores[i, 1:] - 4)
+        scores[i + 1] = np.maximum.accumulate(best + 4 * shifts) - 4 * shifts
+    found, i, k = [], len(item), int(scores[-1].argmax())
+    while i:
+        score = scores[i, k]
+        same = bool(equal[i - 1, k])
+        if score == scores[i - 1, k] + (1 if same else -4):
+            found.append(same)
+            i -= 1
+        elif k + 1 < len(shifts) and score == scores[i - 1, k + 1] - 4:
+            found.append(False)
+            i, k = i - 1, k + 1
+        else:
+            found.append(False)
+            k -= 1
+    return np.array(found[::-1])
 
 
 def best_stretch(equal: np.ndarray, agreement: float = AGREEMENT) -> tuple[int, int]:
@@ -98,7 +140,6 @@ def _regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     """(id, words, seeds): stretches of documents around seeds that the
     filter lets through, with enough words on both sides to verify a leak."""
     table = docs.sparkSession.sparkContext.broadcast(wanted)
-    margin = 2 * ENOUGH_WORDS
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,11 +156,11 @@ def _regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 if not len(places):
                     continue
                 rows = np.searchsorted(words.offsets, places, "right") - 1
-                cuts = np.flatnonzero((np.diff(places) > margin) | (np.diff(rows) > 0)) + 1
+                cuts = np.flatnonzero((np.diff(places) > _MARGIN) | (np.diff(rows) > 0)) + 1
                 firsts, lasts = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(places)]))
                 owner = rows[firsts]
-                begins = np.maximum(words.offsets[owner], places[firsts] - margin)
-                ends = np.minimum(words.offsets[owner + 1], places[lasts - 1] + _SPAN + margin)
+                begins = np.maximum(words.offsets[owner], places[firsts] - _MARGIN)
+                ends = np.minimum(words.offsets[owner + 1], places[lasts - 1] + _SPAN + _MARGIN)
                 inner = places - np.repeat(begins, lasts - firsts)
                 seeds = pa.StructArray.from_arrays([pa.array(inner, pa.int32()), pa.array(hashes.view(np.int64))],
                                                    ["place", "seed"])
@@ -137,16 +178,20 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, lengths, agreeing = [], [], []
         columns = [batch.column(i) for i in range(1, 4)]
-        for row, (text, item, shift) in enumerate(zip(*columns)):
+        for row, (text, item, shifts) in enumerate(zip(*columns)):
             text, item = np.frombuffer(text.as_py(), np.uint64), np.frombuffer(item.as_py(), np.uint64)
-            shift = shift.as_py()
-            first, last = max(0, -shift), min(len(item), len(text) - shift)
-            equal = text[first + shift:last + shift] == item[first:last]
-            a, b = best_stretch(equal)
-            if b - a >= needed_words(len(item)):
+            shifts = np.sort(shifts.values.to_numpy())
+            near = np.split(shifts, np.flatnonzero(np.diff(shifts) > _SLIP) + 1)
+            bands = {(low, min(low + _BAND, group[-1])) for group in near for low in range(group[0], group[-1] + 1, _BAND - _SLIP)}
+            best = (0, 0)
+            for low, high in {(s, s) for s in shifts} | bands:
+                equal = agreeing_words(item, text, low, high)
+                a, b = best_stretch(equal)
+                best = max(best, (int(equal[a:b].sum()), b - a))
+            if is_leak(len(item), best[1], best[0]):
                 rows.append(row)
-                lengths.append(b - a)
-                agreeing.append(int(equal[a:b].sum()))
+                lengths.append(best[1])
+                agreeing.append(best[0])
         taken = batch.take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [taken.column(0), taken.column(4), pa.array(lengths, pa.int64()), pa.array(agreeing, pa.int64())],
@@ -172,10 +217,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                           .withColumn("region", F.monotonically_increasing_id()), "seed-regions")
     hits = (regions.select("region", F.explode("seeds").alias("s"))
             .select("region", F.col("s.place").alias("place"), F.col("s.seed").alias("seed")).join(seeds, "seed")
-            .select("region", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+            .groupBy("region", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")))
     aligned = (hits.join(regions.select("region", "id", F.col("words").alias("text")), "region")
                .join(items.select("item", "words"), "item")
-               .select("id", "text", "words", "shift", "item"))
+               .select("id", "text", "words", "shifts", "item"))
     kinds = {c: aligned.schema[c].dataType.simpleString() for c in ("id", "item")}
     verified = aligned.mapInArrow(
         _verify, f"id {kinds['id']}, item {kinds['item']}, n_words bigint, n_equal bigint")

@@ -125,8 +125,8 @@ def test_leaks_survive_substitutions_and_spare_the_rest(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(7, " ".join(items[0])), (8, None)],
                                       "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(1, 0), (2, 0), (4, 1), (6, 2)}
-    assert sorted(str(r.doc_id) for r in drop_leaks(docs, benchmark).collect()) == ["3", "5", "7", "8", "9", "None"]
+    assert found == {(1, 0), (2, 0), (4, 1), (5, 1), (6, 2)}
+    assert sorted(str(r.doc_id) for r in drop_leaks(docs, benchmark).collect()) == ["3", "7", "8", "9", "None"]
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -146,6 +146,15 @@ def test_leaks_with_a_fifth_of_the_words_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_leaks_of_a_part_and_with_words_added_or_missing(spark):
+    item, around = prose(70, 60), prose(71, 40)
+    cases = [item[:29], item[40:53], item[40:50], [w for i, w in enumerate(item) for w in ([w, "more"] if i % 9 == 8 else [w])],
+             [w for i, w in enumerate(item) if i % 9 < 8], [w for i, w in enumerate(item) for w in ([w, "and", "some", "more"] if i % 5 == 4 else [w])]]
+    docs = spark.createDataFrame([(i, " ".join(around[:20] + w + around[20:])) for i, w in enumerate(cases)], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_equal) for r in found} == {0: (29, 29), 1: (13, 13), 3: (66, 60), 4: (60, 54)}
+
+
 def test_best_stretch_is_the_longest():
     draws = np.random.default_rng(3)
     for _ in range(50):
