@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.llm.token_counts import default_tokenizer, with_token_counts
 from hirelens.session import materialise
 
 #: Blocks of each source; a pass ends inside one of them.
@@ -63,24 +64,26 @@ def find_exponent(totals: DataFrame, repeat_limit: float | None = None, entropy:
 
 def mix_sources(docs: DataFrame, repeat_limit: float = 1.5, entropy: float | None = None,
                 budget: float | None = None, seed: int = 0, source_col: str = "source",
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", tokenizer_file: str | None = None) -> DataFrame:
     """The rows of ``docs``, each as often as it is used, with ``mix_tokens``,
     ``mix_weight`` (of its source), ``mix_pass`` (from 0) and ``mix_position``.
 
     Sorted by ``mix_position`` (0 to 1) the rows are a training order in which
-    every stretch has about the target weights.  Tokens are words parted by
-    white space.  Without a ``budget`` of tokens each document is used at
+    every stretch has about the target weights.  Tokens are those of the
+    vocabulary in ``tokenizer_file``, or of the default one, so that scripts
+    with and without spaces weigh alike.  Without a ``budget`` of tokens each document is used at
     least once; with one, a source may end before all its rows are used.  A
     source meets its budget to within one document (equal rows count as one).
 
-    A null source is a source of its own; texts without words cost nothing
-    and are used once; repeated rows are used alike.
+    A null source is a source of its own; empty texts cost nothing and are
+    used once; repeated rows are used alike.  The counted rows are written once
+    and read again, since counting takes longer than reading.
     """
     source = F.col(source_col)
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    sized = docs.withColumns({"mix_tokens": F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")).cast("long"),
-                              "_place": place, "_block": F.pmod(place, F.lit(BLOCKS))})
-    slim = materialise(sized.select(source.alias("source"), "mix_tokens", "_place", "_block"), "mix-sizes")
+    counted = with_token_counts(docs, tokenizer_file or default_tokenizer(), "mix_tokens", text_col)
+    sized = materialise(counted.withColumns({"_place": place, "_block": F.pmod(place, F.lit(BLOCKS))}), "mix-sizes")
+    slim = sized.select(source.alias("source"), "mix_tokens", "_place", "_block")
     summed = slim.groupBy("source").agg(F.sum("mix_tokens").alias("tokens"))
     all_tokens = summed.agg(F.sum("tokens")).first()[0] or 0
     totals = materialise(summed.withColumn("share", F.col("tokens") / F.lit(float(max(all_tokens, 1)))), "mix-totals")
@@ -103,7 +106,7 @@ def mix_sources(docs: DataFrame, repeat_limit: float = 1.5, entropy: float | Non
     listed = listed.withColumn("mix_pass", F.explode(F.slice(F.sequence(F.lit(0).cast("long"), used), F.lit(1), used.cast("int"))))
     fraction = (_block_order(seed, F.col("mix_pass"), F.col("_block")) / _WHOLE + 1) / 2
     return listed.withColumn("mix_position", F.least(F.lit(1.0), (F.col("mix_pass") + fraction) / F.col("repeats"))).select(
-        *[docs[c] for c in docs.columns], "mix_tokens", "mix_weight", "mix_pass", "mix_position")
+        *docs.columns, "mix_tokens", "mix_weight", "mix_pass", "mix_position")
 
 
 def _block_order(seed: int, number: Column, block: Column) -> Column:

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hirelens.llm.runs import pretokens
 
@@ -159,3 +160,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024,
     counted = source.mapInArrow(count, f"id {id_type}, n_bytes bigint, n_tokens bigint")
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens",
                           (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def with_token_counts(docs: DataFrame, tokenizer_file: str, name: str, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with their tokens in a further column ``name``."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        content = docs.sparkSession.sparkContext.broadcast(file.read())
+    place = docs.columns.index(text_col)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = load_vocabulary(content.value)
+        for batch in batches:
+            counts = text_token_counts(pc.fill_null(batch.column(place), ""), vocabulary)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], [*batch.schema.names, name])
+
+    return docs.mapInArrow(count, StructType([*docs.schema.fields, StructField(name, LongType())]))

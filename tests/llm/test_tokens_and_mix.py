@@ -112,3 +112,12 @@ def test_mix_meets_entropy_and_budget(sources):
     assert -sum(w * math.log(w) for w in weights.values()) == pytest.approx(0.9, abs=1e-3)
     assert abs(sum(r.mix_tokens for r in rows) - 9000) <= 36
     assert mix_sources(sources.limit(0)).count() == 0
+
+
+def test_mix_weighs_scripts_without_spaces_by_their_tokens(spark, library):
+    texts = {"spaced": "one two three four " * 20, "unspaced": "漢字仮名交じり文は空白なしで書かれる" * 20}
+    docs = spark.createDataFrame([(i, texts[s], s) for i, s in enumerate(["spaced", "unspaced"] * 50)], "doc_id long, text string, source string")
+    sizes = {s: len(library.encode(t, add_special_tokens=False).ids) for s, t in texts.items()}
+    rows = mix_sources(docs, repeat_limit=1e9, entropy=0.0).collect()
+    assert {(r.source, r.mix_tokens) for r in rows} == set(sizes.items())
+    assert {r.source: r.mix_weight for r in rows} == pytest.approx({s: n / sum(sizes.values()) for s, n in sizes.items()})
