@@ -50,6 +50,19 @@ breadcrumbs footer masthead toolbar share sharing social related recommended rec
 reply replies newsletter subscribe subscription signup login search pagination pager complementary contentinfo
 """.split())
 
+#: Words that may stand beside those in one name: site-footer is a footer, but
+#: has-sidebar, category-social and content-sidebar name something else.
+PLAIN_WORDS = set("""site page post posts entry main top bottom left right primary secondary bar box block container wrapper wrap
+widget widgets list links link items item section area slot unit inner outer global mobile desktop buttons button icons form
+""".split())
+
+#: Comments often are longer than what they are about.
+COMMENT_WORDS = {"comment", "comments", "disqus", "reply", "replies"}
+
+#: Characters of running text that no advert or notice beside a very short
+#: article has.
+LONG_TEXT = 200
+
 #: Page headers go, those of an article hold its title.
 HEADER_WORDS = {"header", "banner"}
 
@@ -76,19 +89,45 @@ class _Element(NamedTuple):
     tag: str
     paths: tuple[str, ...]
     left_out: bool
+    asides: tuple[int, ...] = ()
 
 
-def _is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
+def _left_out(tag: str, attributes: str, inside_article: bool) -> tuple[bool, set[str]]:
+    """Whether an element is no text of the page whatever it holds, and the
+    words of its names that speak against it."""
     if tag in ("html", "body", "main"):
-        return False
+        return False, set()
     if tag in LEFT_OUT or tag == "header" and not inside_article:
-        return True
+        return True, set()
     if not attributes:
-        return False
+        return False, set()
     named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    words = {w.lower() for key in ("class", "id", "role") for w in _NAME_PARTS.findall(named.get(key, ""))}
     hidden = re.search(r"display\s*:\s*none", named.get("style", "")) or re.search(r"(?:^|\s)hidden(?:\s|$|=)", attributes)
-    return bool(hidden or words & LEFT_OUT_WORDS or "header" in words and not inside_article)
+    against = set()
+    if tag != "article":
+        listed = LEFT_OUT_WORDS if inside_article else LEFT_OUT_WORDS | {"header"}
+        for name in " ".join(named.get(key, "") for key in ("class", "id", "role")).split():
+            words = {w.lower() for w in _NAME_PARTS.findall(name) if len(w) > 1}
+            if words <= listed | PLAIN_WORDS:
+                against |= words & listed
+    return bool(hidden), against
+
+
+def _without_asides(blocks: list[Block], asides: list[tuple[int, ...]], comments: set[int]) -> list[Block]:
+    """The blocks outside elements whose names speak against them.  An element
+    with most of the page's running text stays whatever its name; a short one or
+    one of comments only if there is no other text."""
+    sizes: dict[int, int] = defaultdict(int)
+    total = spoken = 0
+    for block, around in zip(blocks, asides):
+        size = max(0, len(block.text) - 2 * block.linked)
+        total += size
+        spoken += 0 if comments.intersection(around) else size
+        for aside in around:
+            sizes[aside] += size
+    total = spoken or total
+    stays = {a for a, size in sizes.items() if 2 * size > total and size >= min(LONG_TEXT, total) and not (spoken and a in comments)}
+    return [block for block, around in zip(blocks, asides) if stays.issuperset(around)]
 
 
 def _path_step(tag: str, attributes: str) -> str:
@@ -101,6 +140,7 @@ def page_blocks(page: str) -> list[Block]:
     """Blocks of text outside menus and the like, in page order.  Unclosed and
     misplaced tags are read the way browsers do in the common cases."""
     blocks, stack, parts = [], [_Element("", (), False)], []
+    asides, comments, n_asides = [], set(), 0
     links = linked = at = 0
 
     def flush() -> None:
@@ -108,6 +148,7 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].left_out:
             blocks.append(Block(text, linked, stack[-1].paths))
+            asides.append(stack[-1].asides)
         parts.clear()
         linked = 0
 
@@ -123,7 +164,7 @@ def page_blocks(page: str) -> list[Block]:
             linked += len(text) if links else 0
         if not match:
             flush()
-            return blocks
+            return _without_asides(blocks, asides, comments)
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
@@ -164,11 +205,17 @@ def page_blocks(page: str) -> list[Block]:
         if tag in VOID or attributes.endswith("/"):
             continue
         top = stack[-1]
-        left_out = top.left_out or _is_left_out(tag, attributes, any(re.search(r"(?:^|>)(?:article|main)\b[^>]*$", p) for p in top.paths))
+        left_out, against = _left_out(tag, attributes, any(re.search(r"(?:^|>)(?:article|main)\b[^>]*$", p) for p in top.paths))
+        around = top.asides
+        if against:
+            n_asides += 1
+            around = (*around, n_asides)
+            if against & COMMENT_WORDS:
+                comments.add(n_asides)
         paths = top.paths
         if tag in CONTAINERS:
             paths = (*paths, (paths[-1] + ">" if paths else "") + _path_step(tag, attributes))
-        stack.append(_Element(tag, paths, left_out))
+        stack.append(_Element(tag, paths, top.left_out or left_out, around))
 
 
 def best_path(blocks: list[Block]) -> str | None:

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from hirelens.llm.html_text import extract_main_text
+from hirelens.llm.html_text import extract_main_text, main_text
 from hirelens.llm.quality import learn_quality, score_quality
 from hirelens.llm.samples import held_out
 from hirelens.llm.secret_spans import decoded_islands, find_secrets, learn_field, viterbi
@@ -121,3 +121,16 @@ def test_pages_give_their_articles(spark):
     assert found[0].text == start + " ".join(["long text"] * 9) and found[9].text == start + "x" and found[10].text == start + "y"
     assert found[11].text == found[12].text == "" and found[13].text == "plain <text>" and found[14].text == "open tags\nhere <"
     assert all(r.n_chars == len(r.text) for r in found.values()) and len(found) == len(rows)
+
+
+@pytest.mark.parametrize("opening", ["article class='post category-social'", "article class='post tag-search'", "article class='social'",
+                                     "div class='content has-sidebar'", "div class='content-sidebar-wrap'", "div id='social'"])
+def test_class_words_do_not_drop_the_article(opening):
+    tag = opening.split()[0]
+    page = (f"<body><div class='site-footer'><p>Imprint and terms</p></div><{opening}><h1>Title</h1><p>{'Running text. ' * 20}</p>"
+            f"<div class='share-buttons'>Share this</div></{tag}><div id='comments'><p>{'Well said. ' * 90}</p></div></body>")
+    assert main_text(page, None) == "Title\n" + " ".join(["Running text."] * 20)
+
+
+def test_comments_stay_where_nothing_else_is():
+    assert main_text("<div class='comments'><p>Only a reply</p></div><div class='menu'><a href='/'>Home</a></div>", None) == "Only a reply"
