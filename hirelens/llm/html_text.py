@@ -4,8 +4,8 @@ Pages of a host share templates.  On each page the containers are scored by
 the running text they hold, and the page votes for the path of its best one, a
 chain of tags with their classes in which numbers are left out.  Spark counts
 the votes of each host.  Then every page is read again and gives the blocks
-inside its host's winning path; a page that has no such container uses its
-own best one.
+inside its host's winning path, with the headings and running text around it;
+a page that has no such container uses its own best one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from hirelens.session import materialise
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_RIGHTS = re.compile(r"^\s*(?:©|copyright\b)|\ball rights reserved\b", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is not markup, or never text of a page.
@@ -77,12 +78,13 @@ OUTWARD = 0.9
 
 
 class Block(NamedTuple):
-    """Text of one block, its characters in links, and the paths of the
-    containers around it, innermost last."""
+    """Text of one block, its characters in links, the paths of the
+    containers around it, innermost last, and its element."""
 
     text: str
     linked: int
     paths: tuple[str, ...]
+    tag: str
 
 
 class _Element(NamedTuple):
@@ -147,7 +149,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].left_out:
-            blocks.append(Block(text, linked, stack[-1].paths))
+            blocks.append(Block(text, linked, stack[-1].paths, stack[-1].tag))
             asides.append(stack[-1].asides)
         parts.clear()
         linked = 0
@@ -230,15 +232,39 @@ def best_path(blocks: list[Block]) -> str | None:
     return max(scores, key=lambda path: (scores[path] * weight(path), path), default=None)
 
 
+def _belongs(block: Block) -> bool:
+    """Whether a block beside the main container is a heading or running text."""
+    return re.fullmatch("h[1-6]", block.tag) is not None or 2 * block.linked < len(block.text) and not _RIGHTS.search(block.text)
+
+
+def _with_surroundings(blocks: list[Block], path: str) -> list[Block]:
+    """Blocks inside ``path``, and what the containers further out add before,
+    between and after them, each as far out as it is headings and running text
+    only.  Titles and opening paragraphs often stand outside the container of
+    the long text."""
+    inside = [i for i, block in enumerate(blocks) if path in block.paths]
+    if not inside:
+        return []
+    taken, closed = set(inside), set()
+    side = lambda i: (i > inside[0]) + (i > inside[-1])
+    around = blocks[inside[0]].paths
+    for outer in reversed(around[:around.index(path)]):
+        added = [i for i, block in enumerate(blocks) if i not in taken and outer in block.paths]
+        closed.update(side(i) for i in added if not _belongs(blocks[i]))
+        taken.update(i for i in added if side(i) not in closed)
+    return [blocks[i] for i in sorted(taken)]
+
+
 def main_text(page: str, path: str | None) -> str:
     """Blocks inside ``path``, or inside the page's own best container if it
-    has none of that path, one to a line."""
+    has none of that path, and the headings and running text around them, one
+    to a line."""
     blocks = page_blocks(page)
-    inside = [b.text for b in blocks if path in b.paths] if path else []
-    if not inside:
+    found = _with_surroundings(blocks, path) if path else []
+    if not found:
         own = best_path(blocks)
-        inside = [b.text for b in blocks if own is None or own in b.paths]
-    return "\n".join(inside)
+        found = blocks if own is None else _with_surroundings(blocks, own)
+    return "\n".join(block.text for block in found)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

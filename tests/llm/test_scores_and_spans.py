@@ -134,3 +134,14 @@ def test_class_words_do_not_drop_the_article(opening):
 
 def test_comments_stay_where_nothing_else_is():
     assert main_text("<div class='comments'><p>Only a reply</p></div><div class='menu'><a href='/'>Home</a></div>", None) == "Only a reply"
+
+
+def test_headings_and_opening_outside_a_long_inner_div():
+    links = "<div><a href='/a'>Another story</a></div>"
+    page = (f"<body>{links}<div class='post'><h1>Title</h1><p>Opening paragraph.</p><div class='entry'><p>{'Running text. ' * 200}</p></div>"
+            f"<p>Last words.</p></div>{links}<p>© Example</p></body>")
+    want = ["Title", "Opening paragraph.", " ".join(["Running text."] * 200), "Last words."]
+    assert main_text(page, None).split("\n") == want
+    assert main_text(page, "body>div.post>div.entry").split("\n") == want
+    tagged = page.replace("<p>Last words.</p>", "<div><a href='/t'>A tag</a></div>")
+    assert main_text(tagged, None).split("\n") == want[:3]
