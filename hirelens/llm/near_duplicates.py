@@ -1,9 +1,9 @@
-"""N-gram Jaccard self-join of documents through a MinHash LSH forest.
+"""N-gram Jaccard self-join of documents through bands of MinHash values.
 
-Every text gets a signature of MinHash values in ``trees`` rows.  Sorted by
-one row, the signatures form a prefix trie; texts that agree on a prefix are
-candidates.  Prefixes start at full depth and are shortened until a pair at
-the similarity threshold itself meets in some tree with the target recall.
+Every text gets a signature of MinHash values in ``trees`` rows.  Texts that
+agree on a prefix of one row are candidates.  All prefixes have one length, the
+longest with which a pair at the similarity threshold itself meets in some row
+with the target recall.
 Candidates are then compared exactly, by their sets of word n-grams.
 
 Texts with the same words are joined once and counted as copies.  A trie node
