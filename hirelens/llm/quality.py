@@ -1,7 +1,7 @@
 """Quality scores by nearest-neighbour voting among labelled documents.
 
-A document is described by the shapes of its characters, three at a time, and
-by how often its words repeat, weighted like terms of an index.  A truncated
+A document is described by its words, by the shapes of its characters, three at
+a time, and by how often its words repeat, weighted like terms of an index.  A truncated
 singular value decomposition of the labelled sample gives a latent space.  The
 labelled vectors are broadcast; every document is compared with all of them,
 block by block, and its most similar neighbours vote by similarity.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.runs import LETTER, MARK, NUMBER, SPACE, blocks, character_classes, code_points, hashed_words
+from hirelens.llm.runs import LETTER, MARK, NUMBER, SPACE, Words, blocks, character_classes, code_points, hashed_words
 from hirelens.llm.samples import labelled_sample
 
 #: Labelled documents that vote, at most.
@@ -30,7 +30,10 @@ DIMENSIONS, NEIGHBOURS = 48, 25
 
 SHAPES = 16
 REPEATS = 8
-FEATURES = SHAPES ** 3 + REPEATS
+
+#: Columns that the words are dealt to by their hashes.
+WORDS = 4096
+FEATURES = SHAPES ** 3 + REPEATS + WORDS
 
 
 @functools.cache
@@ -48,19 +51,27 @@ def _shape_table() -> np.ndarray:
     return table
 
 
-def _repeat_counts(texts: pa.StringArray) -> np.ndarray:
+def _word_counts(words: Words) -> np.ndarray:
+    """For each text, how many of its words fall to each column."""
+    n = len(words.offsets) - 1
+    rows = np.repeat(np.arange(n), np.diff(words.offsets))
+    columns = (words.hashes % np.uint64(WORDS)).astype(np.int64)
+    return np.bincount(rows * WORDS + columns, minlength=n * WORDS).reshape(n, WORDS)
+
+
+def _repeat_counts(words: Words) -> np.ndarray:
     """For each text, in how many places a word equals the one 1, 2, 3 ...
     words before it, and last how many words it repeats at all."""
-    words = hashed_words(texts)
-    counts = np.zeros((len(texts), REPEATS), np.float32)
-    rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    n = len(words.offsets) - 1
+    counts = np.zeros((n, REPEATS), np.float32)
+    rows = np.repeat(np.arange(n), np.diff(words.offsets))
     for k in range(1, REPEATS):
         same = (words.hashes[k:] == words.hashes[:-k]) & (rows[k:] == rows[:-k])
-        counts[:, k - 1] = np.bincount(rows[k:][same], minlength=len(texts))
+        counts[:, k - 1] = np.bincount(rows[k:][same], minlength=n)
     order = np.lexsort((words.hashes, rows))
     hashes, rows = words.hashes[order], rows[order]
     again = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
-    counts[:, -1] = np.bincount(rows[1:][again], minlength=len(texts))
+    counts[:, -1] = np.bincount(rows[1:][again], minlength=n)
     return counts
 
 
@@ -75,7 +86,9 @@ def term_vectors(texts: pa.StringArray) -> np.ndarray:
         inside = rows[2:] == rows[:-2]
         found = np.bincount(rows[2:][inside] * SHAPES ** 3 + grams[inside], minlength=len(texts) * SHAPES ** 3)
         counts[:, :SHAPES ** 3] = found.reshape(len(texts), -1)
-    counts[:, SHAPES ** 3:] = _repeat_counts(texts)
+    words = hashed_words(texts)
+    counts[:, SHAPES ** 3:-WORDS] = _repeat_counts(words)
+    counts[:, -WORDS:] = _word_counts(words)
     return np.log1p(counts * (1000 / np.maximum(np.diff(starts), 50))[:, None].astype(np.float32))
 
 

@@ -69,6 +69,17 @@ def test_quality_on_held_out_rows(labelled):
     assert len(rows) > 60 and np.mean([r.predicted == r.quality for r in rows]) > 0.97
 
 
+def test_quality_of_documents_that_differ_only_in_wording(spark):
+    """Prose and advertising made up of words of the same letters and lengths."""
+    draw = random.Random(9)
+    common, good, bad = prose(draw, 150), prose(draw, 60), prose(draw, 60)
+    rows = [(i, " ".join(draw.choice(common if draw.random() < 0.7 else good if i % 2 else bad) for _ in range(80)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    fold = held_out(docs["doc_id"], 5, 0)
+    found = score_quality(docs, learn_quality(docs, docs.where(~fold))).join(docs.where(fold).select("doc_id", "quality"), "doc_id").collect()
+    assert len(found) > 60 and np.mean([(r.score > 0.5) == r.quality for r in found]) > 0.9
+
+
 def test_scores_without_labels(labelled):
     docs, none = labelled.select("doc_id", "text"), labelled.limit(0)
     assert score_quality(docs, learn_quality(docs, none)).where("score = 0.5").count() == docs.count()
