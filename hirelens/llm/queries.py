@@ -15,6 +15,7 @@ from hirelens.llm.html_text import extract_main_text
 from hirelens.llm.mixing import mix_sources
 from hirelens.llm.near_duplicates import near_duplicates
 from hirelens.llm.quality import learn_quality, score_quality
+from hirelens.llm.rule_ledger import passes, rule_ledger
 from hirelens.llm.samples import held_out
 from hirelens.llm.secret_spans import find_secrets, learn_field
 from hirelens.llm.token_counts import count_tokens, default_tokenizer
@@ -96,3 +97,11 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     write_token_files(_documents(spark, tables_dir), folder, default_tokenizer(), end_id=2)
     return read_token_files(spark, folder)
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements and failed rules of every document, and whether it stays."""
+    ledger = rule_ledger(_documents(spark, tables_dir))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~passes("base-1")).alias("base_failed"), passes("web-2").alias("kept"), "failed")

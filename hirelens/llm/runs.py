@@ -128,6 +128,25 @@ def word_bounds(points: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray
     return starts, ends
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of the values, equal for equal stretches."""
+    powers, inverses = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def spaced_words(points: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every run of characters between ASCII white space.
+    Runs stop at the end of a text."""
+    inside = np.zeros(len(points) + 2, bool)
+    inside[1:-1] = (points != 32) & ((points < 9) | (points > 13))
+    cut = np.zeros(len(points) + 1, bool)
+    cut[text_starts] = True
+    before, after = inside[:-1], inside[1:]
+    return np.flatnonzero(after & (~before | cut)), np.flatnonzero(before & (~after | cut))
+
+
 def hashed_words(texts: pa.StringArray) -> Words:
     """Hashes of the lower-cased words of each text, in order."""
     points, text_starts = code_points(pc.utf8_lower(texts))
@@ -135,11 +154,7 @@ def hashed_words(texts: pa.StringArray) -> Words:
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(texts) + 1, np.int64))
     starts, ends = word_bounds(points, text_starts)
-    powers, inverses = _powers(len(points) + 1)
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum((points.astype(np.uint64) + np.uint64(1)) * powers[:len(points)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, text_starts))
+    return Words(span_hashes(points, starts, ends), starts, ends, np.searchsorted(starts, text_starts))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
