@@ -79,7 +79,7 @@ def code_points(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(str(raw, "utf-8").encode("utf-32-le"), np.uint32), starts
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base and of its inverse, modulo 2**64."""
     base = int(_BASE)
     inverse = pow(base, -1, 1 << 64)
@@ -130,7 +130,7 @@ def word_bounds(points: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of the values, equal for equal stretches."""
-    powers, inverses = _powers(len(values) + 1)
+    powers, inverses = powers_of_base(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
