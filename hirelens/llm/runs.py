@@ -187,12 +187,11 @@ class Pretokens(NamedTuple):
     offsets: np.ndarray
 
 
-def _pretoken_begins(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+def _pretoken_begins(points: np.ndarray, text_starts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Where byte-level BPE vocabularies of the common kind split a text:
     before each change between letters, numbers, spaces and other characters;
     one blank joins what follows; English contractions stand alone."""
-    kinds = character_classes()[points]
-    kinds[kinds == MARK] = OTHER
+    kinds = classes[points]
     n = len(points)
     first = np.zeros(n + 1, bool)
     first[text_starts] = True
@@ -227,9 +226,10 @@ def _piece_begins(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return begins[:-1]
 
 
-def pretokens(texts: pa.StringArray) -> Pretokens:
-    """Split every text into pre-tokens and number the distinct ones."""
-    return split_texts(texts, _pretoken_begins)
+def pretokens(texts: pa.StringArray, classes: np.ndarray) -> Pretokens:
+    """Split every text into pre-tokens and number the distinct ones.
+    ``classes`` says which characters are letters, numbers and spaces."""
+    return split_texts(texts, functools.partial(_pretoken_begins, classes=classes))
 
 
 def pieces(texts: pa.StringArray) -> Pretokens:

@@ -5,10 +5,10 @@ Layout of a folder:
 * ``codebook``: Parquet rows (id, length), the code length of every id that
   occurs, limited to ``MAX_BITS``.  Codes are canonical: in order of length,
   then id, each the next free number.
-* ``texts/shard=N``: Parquet rows in ascending document order, shards in
-  ascending order too.  A row is an independent block: the id of its document,
-  the number of ids, the ids of its shard before it, the codes as one bit
-  string padded to a byte, and the bit offset of every ``STEP``-th id.
+* ``texts``: Parquet rows in ascending order of ``shard``, then ``before``, the
+  number of ids of the same shard before the row.  A row is an independent
+  block: the id of its document, the number of ids, the codes as one bit string
+  padded to a byte, and the bit offset of every ``STEP``-th id.
 
 The offsets let a reader decode all stretches of all blocks of a batch at the
 same time, one table lookup for each id, or start inside a long text.
@@ -22,11 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from hirelens.llm.runs import blocks, pretokens
+from hirelens.llm.token_counts import (Vocabulary, has_special, load_vocabulary, merged_symbols, special_pattern,
+                                       stretches)
 from hirelens.session import materialise
 
 MAX_BITS = 20
@@ -35,82 +38,40 @@ STEP = 256
 #: Ids in one shard, about.
 SHARD_IDS = 8_000_000
 
-#: Distinct pre-tokens that a worker remembers between batches.
-REMEMBERED = 1_500_000
-
-
-class Encoder:
-    """Vocabulary ids of texts, from the tokenizers library.
-
-    The library sees each distinct pre-token once; its answers are kept
-    between the batches of a worker and put together by array lookup.  Texts
-    that hold strings of added tokens go to the library whole."""
-
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(tokenizer)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = pa.array([], pa.string())
-        self.flat = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def _learn(self, tokens: pa.StringArray) -> None:
-        flats, sizes = [self.flat], []
-        for first in range(0, len(tokens), 50_000):
-            part = tokens.slice(first, 50_000).to_pylist()
-            encoded = self.library.encode(part, is_pretokenized=True, add_special_tokens=False)
-            flats.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
-        self.flat = np.concatenate(flats)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
-        self.known = pa.concat_arrays([self.known, tokens])
-
-    def encode(self, texts: pa.StringArray, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of all texts in blocks: the ids in a row, ``end_id`` after each
-        text, and where each text begins (with the total)."""
-        split = pretokens(texts)
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        places = pc.index_in(split.distinct, value_set=self.known)
-        fresh = split.distinct.filter(pc.is_null(places))
-        if len(fresh):
-            self._learn(fresh)
-            places = pc.index_in(split.distinct, value_set=self.known)
-        places = places.to_numpy(zero_copy_only=False)
-        whole = np.zeros(len(texts), bool)
-        for special in self.special:
-            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
-        for a, b in blocks(texts):
-            codes = places[split.codes[split.offsets[a]:split.offsets[b]]]
-            sizes = self.starts[codes + 1] - self.starts[codes]
-            before = np.concatenate(([0], np.cumsum(sizes)))
-            lengths = np.diff(before[split.offsets[a:b + 1] - split.offsets[a]])
-            inner = np.repeat(self.starts[codes] - before[:-1], sizes) + np.arange(before[-1])
-            ids = self.flat[inner]
-            if whole[a:b].any():
-                parts = np.split(ids, np.cumsum(lengths)[:-1])
-                for row in np.flatnonzero(whole[a:b]):
-                    text = texts[int(a + row)].as_py()
-                    parts[row] = np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-                lengths = np.array([len(p) for p in parts])
-                ids = np.concatenate(parts).astype(np.uint32)
-            ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
-            yield ids, np.concatenate(([0], np.cumsum(lengths + 1)))
-
-
-_ENCODERS: dict[int, Encoder] = {}
-
-
-def _encoder(tokenizer: str) -> Encoder:
-    """One encoder per worker and vocabulary."""
-    key = hash(tokenizer)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(tokenizer)
-    return _ENCODERS[key]
+
+def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of all texts in blocks: the ids in a row, ``end_id`` after each
+    text, and where each text begins (with the total).
+
+    Each distinct pre-token of the texts is merged once; nothing is kept from
+    one call to the next.  Strings that are tokens by themselves part what
+    stands around them."""
+    split = pretokens(texts, vocabulary.classes)
+    flat, sizes = merged_symbols(split.distinct, vocabulary)
+    starts = np.cumsum(sizes) - sizes
+    special = has_special(texts, vocabulary)
+    for a, b in blocks(texts):
+        codes = split.codes[split.offsets[a]:split.offsets[b]]
+        before = np.concatenate(([0], np.cumsum(sizes[codes])))
+        lengths = np.diff(before[split.offsets[a:b + 1] - split.offsets[a]])
+        ids = flat[stretches(starts[codes], sizes[codes])]
+        if special[a:b].any():
+            parts = np.split(ids, np.cumsum(lengths)[:-1])
+            for row in np.flatnonzero(special[a:b]):
+                parts[row] = _around_special(texts[int(a + row)].as_py(), vocabulary)
+            lengths = np.array([len(p) for p in parts])
+            ids = np.concatenate(parts)
+        yield np.insert(ids, np.cumsum(lengths), end_id), np.concatenate(([0], np.cumsum(lengths + 1)))
+
+
+def _around_special(text: str, vocabulary: Vocabulary) -> np.ndarray:
+    """Ids of a text that holds strings of special tokens."""
+    pattern = special_pattern(vocabulary)
+    pieces, found = pa.array(pattern.split(text), pa.string()), [vocabulary.special[s] for s in pattern.findall(text)]
+    blocks_ = [(ids, starts) for ids, starts in encode_texts(pieces, vocabulary, end_id=-1)]
+    ids = np.concatenate([ids for ids, _ in blocks_])
+    ids[np.flatnonzero(ids == -1)[:-1]] = found
+    return ids[:-1]
 
 
 def _binary(values: np.ndarray, byte_starts: np.ndarray) -> pa.BinaryArray:
@@ -199,25 +160,27 @@ class Codebook:
         return result
 
 
-def _token_table(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, n, ids): each text's ids as little-endian unsigned integers of two
-    bytes, or four where the vocabulary needs them."""
-    content = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def _token_table(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_col: str, text_col: str,
+                 order_by: list[str]) -> DataFrame:
+    """(id, order0, ..., n, ids): each text's ids as little-endian unsigned
+    integers of two bytes, or four where the vocabulary needs them."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kind = id_type(vocabulary.size, end_id)
+    source = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(id_col).alias("id"),
+                         *[F.col(name).alias(f"order{i}") for i, name in enumerate(order_by)])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(content.value)
-        kind = id_type(encoder.library.get_vocab_size(), end_id)
         for batch in batches:
-            row = 0
-            for ids, starts in encoder.encode(batch.column(1), end_id):
+            row, kept = 0, batch.drop_columns(["text"])
+            for ids, starts in encode_texts(batch.column(0), shared.value, end_id):
                 n = len(starts) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), pa.array(np.diff(starts), pa.int64()),
-                     _binary(ids.astype(kind), starts * kind.itemsize)], ["id", "n", "ids"])
+                    [*kept.slice(row, n).columns, pa.array(np.diff(starts), pa.int64()),
+                     _binary(ids.astype(kind), starts * kind.itemsize)], [*kept.schema.names, "n", "ids"])
                 row += n
 
-    return source.mapInArrow(tokenise, f"id {source.schema['id'].dataType.simpleString()}, n bigint, ids binary")
+    return source.mapInArrow(tokenise, StructType([*source.schema.fields[1:], StructField("n", LongType()),
+                                                   StructField("ids", BinaryType())]))
 
 
 def id_type(vocabulary_size: int, end_id: int) -> np.dtype:
@@ -242,37 +205,32 @@ def _id_counts(tokens: DataFrame, kind: np.dtype) -> DataFrame:
     return tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
+                      text_col: str = "text", order_by: list[str] | None = None) -> None:
     """Write the ids of every text, ``end_id`` after each, under ``folder``.
 
-    Null texts count as empty and hold the end id alone.  Rows with equal ids
-    all stay, next to each other, in order of their content; null ids come
-    first.  An empty table gives an empty codebook and no texts.  The ids are
-    written once before they are counted and coded, so that a lost executor
-    costs no second pass over the texts.  The driver holds one count for each
-    id of the vocabulary and the edges of the shards, nothing per document.
+    Texts lie in ascending order of their ids, or of the columns ``order_by``,
+    nulls first.  Null texts count as empty and hold the end id alone.  Rows
+    with equal ids all stay, next to each other, in order of their content.  An
+    empty table gives an empty codebook and no texts.  The ids are written once
+    before they are counted and coded, so that a lost executor costs no second
+    pass over the texts.  The driver holds one count for each id of the
+    vocabulary, nothing per document.
     """
-    from tokenizers import Tokenizer
-
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = file.read()
-    kind = id_type(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id)
-    tokens = materialise(_token_table(docs, tokenizer, end_id, id_col, text_col), "token-ids", compression="zstd")
+    vocabulary = load_vocabulary(tokenizer_file)
+    kind = id_type(vocabulary.size, end_id)
+    order_by = order_by or [id_col]
+    tokens = materialise(_token_table(docs, vocabulary, end_id, id_col, text_col, order_by), "token-ids", compression="zstd")
     counts = _id_counts(tokens, kind).toPandas().sort_values("id")
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     lengths = code_lengths(n)
-    spark.createDataFrame(pa.table({"id": ids, "length": lengths})).coalesce(1).write.parquet(f"{folder}/codebook")
+    spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id bigint, length bigint").coalesce(1).write.parquet(
+        f"{folder}/codebook")
     book = spark.sparkContext.broadcast((ids, lengths))
-    shards = max(1, math.ceil(int(n.sum()) / SHARD_IDS))
-    edges = _shard_edges(tokens, shards)
-    shard = F.lit(0)
-    if edges:
-        shard = F.when(F.col("id").isNull(), 0).otherwise(_edge_number("id", edges))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Codebook(*book.value)
+        codes, shard, before = Codebook(*book.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for a, b in _row_blocks(batch.column(2)):
                 column = batch.column(2).slice(a, b - a)
@@ -280,71 +238,37 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 flat = np.frombuffer(memoryview(column.buffers()[2])[ends[0]:ends[-1]], kind)
                 starts = (ends - ends[0]).astype(np.int64) // kind.itemsize
                 data, byte_starts, inside = codes.encode(flat, starts)
-                stops = np.diff(starts)
-                marks = (stops - 1) // STEP
+                marks = (np.diff(starts) - 1) // STEP
                 first = np.cumsum(marks) - marks
                 nth = np.arange(marks.sum()) - np.repeat(first, marks) + 1
                 offsets = inside[np.repeat(starts[:-1], marks) + nth * STEP]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), batch.column(3).slice(a, b - a),
-                     _binary(data, byte_starts),
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(np.full(b - a, shard, np.int32)),
+                     pa.array(before + starts[:-1]), _binary(data, byte_starts),
                      pa.ListArray.from_arrays(np.concatenate((first, marks.sum(keepdims=True))).astype(np.int32),
                                               pa.array(offsets, pa.int32()))],
-                    ["id", "n", "shard", "bits", "offsets"])
+                    ["id", "n", "shard", "before", "bits", "offsets"])
+                before += int(starts[-1])
 
+    shards = max(1, math.ceil(int(n.sum()) / SHARD_IDS))
+    order = [f"order{i}" for i in range(len(order_by))]
+    placed = (tokens.withColumn("content", F.xxhash64("ids")).repartitionByRange(shards, *order, "content")
+              .sortWithinPartitions(*order, "content"))
     id_name = tokens.schema["id"].dataType.simpleString()
-    coded = tokens.select("id", "n", "ids", shard.cast("int").alias("shard")).mapInArrow(
-        encode, f"id {id_name}, n bigint, shard int, bits binary, offsets array<int>")
-    ordered = (coded.repartitionById(shards, F.col("shard"))
-               .sortWithinPartitions("shard", "id", F.xxhash64("bits")))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, before = None, 0
-        for batch in batches:
-            sizes, own = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            starts = np.empty(len(own), np.int64)
-            for first, last in _equal_runs(own):
-                before = before if own[first] == current else 0
-                current = own[first]
-                sums = np.cumsum(sizes[first:last])
-                starts[first:last] = before + sums - sizes[first:last]
-                before += int(sums[-1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts)], [*batch.schema.names, "before"])
-
-    (ordered.mapInArrow(place, f"id {id_name}, n bigint, shard int, bits binary, offsets array<int>, before bigint")
-     .write.partitionBy("shard").option("compression", "none").parquet(f"{folder}/texts"))
-
-
-def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    if len(values):
-        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]
-        yield from zip(cuts[:-1], cuts[1:])
+    (placed.select("id", "n", "ids").mapInArrow(
+        encode, f"id {id_name}, n bigint, shard int, before bigint, bits binary, offsets array<int>")
+     .write.option("compression", "none").parquet(f"{folder}/texts"))
 
 
 def _row_blocks(column: pa.BinaryArray, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
     return blocks(column, limit)
 
 
-def _shard_edges(tokens: DataFrame, shards: int) -> list:
-    """Ids that part the documents into shards of about equal numbers."""
-    if shards < 2:
-        return []
-    shares = [i / shards for i in range(1, shards)]
-    found = tokens.agg(F.percentile_approx("id", shares, 10_000).alias("edges")).first()["edges"]
-    return sorted(set(found or []))
-
-
-def _edge_number(column: str, edges: list):
-    """How many edges lie at or below the value."""
-    listed = F.array(*[F.lit(e) for e in edges])
-    return F.size(F.filter(listed, lambda e: e <= F.col(column)))
-
-
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode a folder of token files: (doc_id, start, n_tokens, ids_crc32).
 
-    ``start`` is the number of ids of all documents before this one in
-    ascending order; ``ids_crc32`` is the CRC-32 of the document's ids as
+    ``start`` is the number of ids of all documents before this one in the
+    order of the files; ``ids_crc32`` is the CRC-32 of the document's ids as
     little-endian unsigned 32-bit integers."""
     decoded = decode_texts(spark, folder, with_ids=False)
     totals = spark.read.parquet(f"{folder}/texts").groupBy("shard").agg(F.sum("n").alias("total"))

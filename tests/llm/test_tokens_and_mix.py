@@ -54,8 +54,27 @@ def test_files_hold_the_library_ids_in_order(spark, docs, library, tmp_path):
     assert {r.id: r.ids for r in decode_texts(spark, folder).collect()} == {r.doc_id: i for r, i in zip(rows, ids)}
 
 
+def test_characters_of_any_age_split_as_in_the_library(spark, library):
+    """All code points next to a letter and a digit, in texts of 300 characters."""
+    points = [c for c in range(0x3400) if not c % 7 or 0x500 < c < 0x600] + [*range(0xA6F0, 0xAB70, 3), *range(0x10500, 0x10600)]
+    texts = ["".join(f"a{chr(c)}1{chr(c)} " for c in points[i:i + 60]) for i in range(0, len(points), 60)]
+    counted = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), default_tokenizer())
+    assert {r.doc_id: r.n_tokens for r in counted.collect()} == {
+        i: len(library.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+
+
+def test_texts_keep_a_given_order(spark, library, tmp_path, monkeypatch):
+    monkeypatch.setattr("hirelens.llm.token_files.SHARD_IDS", 50)
+    rows = [(f"id{i}", f"text number {i}", i * 37 % 100) for i in range(100)]
+    docs = spark.createDataFrame(rows, "name string, text string, place int")
+    write_token_files(docs, str(tmp_path / "tokens"), default_tokenizer(), end_id=2, id_col="name", order_by=["place"])
+    got = sorted(read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [name for name, _, _ in sorted(rows, key=lambda r: r[2])]
+
+
 def test_no_documents_give_no_tokens(spark, docs, tmp_path):
     write_token_files(docs.limit(0), str(tmp_path / "none"), default_tokenizer(), end_id=2)
+    assert read_token_files(spark, str(tmp_path / "none")).collect() == []
     assert count_tokens(docs.limit(0), default_tokenizer()).count() == 0
 
 
