@@ -9,6 +9,7 @@ documents so far and the folder of tables, and works on its input alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.llm.decontamination import drop_leaks
 from hirelens.llm.mixing import mix_sources
@@ -38,14 +39,20 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document once, and those of smaller sources again until no
-    source is read more than 1.5 times as often as another."""
-    return mix_sources(docs, repeat_limit=1.5).select(*docs.columns)
+    source is read more than 1.5 times as often as another.  The rows are
+    sorted in the order of the mix."""
+    mixed = mix_sources(docs, repeat_limit=1.5)
+    return mixed.orderBy("mix_position", "mix_pass", "doc_id").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token files of the documents, described by what is read back from them."""
+    """Token files of the documents in the order in which their Parquet files
+    hold them, described by what is read back from them."""
     folder = run_folder(spark, "corpus-tokens")
-    write_token_files(docs, folder, default_tokenizer(), end_id=2)
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.file_name").alias("file"),
+                         F.col("_metadata.row_index").alias("row"))
+    write_token_files(placed, folder, default_tokenizer(), end_id=2, order_by=["part", "file", "row"])
     return read_token_files(spark, folder)
 
 
