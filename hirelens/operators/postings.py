@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators import tokens as T
@@ -92,48 +92,56 @@ def term_statistics(postings: DataFrame) -> DataFrame:
                     F.col("n_docs").cast("long"), "avg_len"))
 
 
-def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Term statistics after replacing the postings ``removed`` by ``added``,
-    from deltas instead of a pass over all postings.
+def field_lengths(stats: DataFrame) -> DataFrame:
+    """``(field, n_docs, avg_len)``: one row for each text field."""
+    return stats.groupBy("field").agg(F.first("n_docs").alias("n_docs"), F.first("avg_len").alias("avg_len"))
 
-    Document frequencies move by the documents that lose or gain a term;
-    each field's document count and total length (``n_docs * avg_len``,
-    an integer recovered exactly) move by the removed and added documents'
-    lengths.  Terms whose frequency falls to zero disappear; a field with no
-    documents left disappears.  The result equals :func:`term_statistics`
-    over the updated postings.
-    """
+
+def moved_lengths(lengths: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Field lengths after replacing the postings ``removed`` by ``added``.
+    The total length of a field, ``n_docs * avg_len``, is an integer and
+    recovered exactly.  A field without documents keeps a row of 0."""
+    def field_counts(postings: DataFrame, prefix: str) -> DataFrame:
+        per_doc = postings.groupBy("field", "doc_id").agg(F.count(F.lit(1)).alias("_dl"))
+        return per_doc.groupBy("field").agg(F.count(F.lit(1)).alias(f"{prefix}_docs"),
+                                            F.sum("_dl").alias(f"{prefix}_len"))
+
+    def moved(old: Column, name: str) -> Column:
+        return F.coalesce(old, F.lit(0)) - F.coalesce(f"rm_{name}", F.lit(0)) + F.coalesce(f"add_{name}", F.lit(0))
+
+    total = F.round(F.col("n_docs") * F.col("avg_len")).cast("long")
+    return (lengths.join(field_counts(removed, "rm"), "field", "full_outer")
+            .join(field_counts(added, "add"), "field", "full_outer")
+            .select("field", moved(F.col("n_docs"), "docs").cast("long").alias("n_docs"), moved(total, "len").alias("_total"))
+            .select("field", "n_docs", F.when(F.col("n_docs") > 0, F.col("_total") / F.col("n_docs"))
+                    .otherwise(0.0).cast("double").alias("avg_len")))
+
+
+def moved_terms(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``(field, term, df)`` after replacing the postings ``removed`` by
+    ``added``; 0 for terms that no document holds any more."""
     def term_counts(postings: DataFrame, name: str) -> DataFrame:
         return (postings.select("field", "term", "doc_id").distinct()
                 .groupBy("field", "term").agg(F.count(F.lit(1)).alias(name)))
 
-    def field_counts(postings: DataFrame, prefix: str) -> DataFrame:
-        lengths = postings.groupBy("field", "doc_id").agg(F.count(F.lit(1)).alias("_dl"))
-        return lengths.groupBy("field").agg(F.count(F.lit(1)).alias(f"{prefix}_docs"),
-                                            F.sum("_dl").alias(f"{prefix}_len"))
+    return (stats.select("field", "term", "df")
+            .join(term_counts(removed, "rm"), ["field", "term"], "full_outer")
+            .join(term_counts(added, "add"), ["field", "term"], "full_outer")
+            .select("field", "term", (F.coalesce("df", F.lit(0)) - F.coalesce("rm", F.lit(0))
+                                      + F.coalesce("add", F.lit(0))).cast("long").alias("df")))
 
-    old_fields = stats.groupBy("field").agg(
-        F.first("n_docs").alias("old_docs"),
-        F.round(F.first("n_docs") * F.first("avg_len")).cast("long").alias("old_len"))
-    fields = (old_fields.join(field_counts(removed, "rm"), "field", "full_outer")
-              .join(field_counts(added, "add"), "field", "full_outer")
-              .select("field",
-                      (F.coalesce("old_docs", F.lit(0)) - F.coalesce("rm_docs", F.lit(0))
-                       + F.coalesce("add_docs", F.lit(0))).alias("n_docs"),
-                      (F.coalesce("old_len", F.lit(0)) - F.coalesce("rm_len", F.lit(0))
-                       + F.coalesce("add_len", F.lit(0))).alias("total_len"))
-              .where(F.col("n_docs") > 0))
-    terms = (stats.select("field", "term", "df")
-             .join(term_counts(removed, "rm"), ["field", "term"], "full_outer")
-             .join(term_counts(added, "add"), ["field", "term"], "full_outer")
-             .select("field", "term",
-                     (F.coalesce("df", F.lit(0)) - F.coalesce("rm", F.lit(0))
-                      + F.coalesce("add", F.lit(0))).alias("df"))
-             .where(F.col("df") > 0))
-    return (terms.join(F.broadcast(fields), "field")
-            .select("field", "term", F.col("df").cast("long"),
-                    F.col("n_docs").cast("long"),
-                    (F.col("total_len") / F.col("n_docs")).cast("double").alias("avg_len")))
+
+def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Term statistics after replacing the postings ``removed`` by ``added``,
+    from deltas instead of a pass over all postings.
+
+    Terms whose frequency falls to zero disappear; so does a field with no
+    documents left.  The result equals :func:`term_statistics` over the
+    updated postings.
+    """
+    lengths = moved_lengths(field_lengths(stats), removed, added)
+    return (moved_terms(stats, removed, added).where(F.col("df") > 0).join(F.broadcast(lengths), "field")
+            .select("field", "term", "df", "n_docs", "avg_len"))
 
 
 def forward_index(postings: DataFrame) -> DataFrame:
@@ -207,13 +215,6 @@ def write_job_index(documents: DataFrame, dictionary: DataFrame, stopwords: Data
     return JobIndex(**written)
 
 
-def read_job_index(spark, folder: str) -> JobIndex:
-    return JobIndex(spark.read.parquet(f"{folder}/documents"),
-                    spark.read.parquet(f"{folder}/postings"),
-                    spark.read.parquet(f"{folder}/stats"),
-                    spark.read.parquet(f"{folder}/forward"))
-
-
 # ---------------------------------------------------------------- suggestions
 
 #: Analysis variants of every suggestion text field.

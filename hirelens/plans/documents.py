@@ -13,22 +13,43 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators.loading import reconcile_load
-from hirelens.operators.documents import attach_function_ids, document_json, to_documents
-from hirelens.operators.postings import (TERM_ORDER, build_job_index, forward_index, in_order,
-                                         index_parts, updated_statistics)
+from hirelens.operators.documents import attach_function_ids, document_json
+from hirelens.operators.postings import (TERM_ORDER, JobIndex, build_job_index, field_lengths, forward_index,
+                                         in_order, index_parts, moved_lengths, moved_terms)
 from hirelens.plans.common import documents, words
 from hirelens.session import materialise, run_folder
-from hirelens.sources.catalog import PublishedTable, create_database, empty_like
+from hirelens.sources.catalog import Part, PublishedTable, create_database, empty_like
 from hirelens.sources.tables import read_job_categories, read_jobs
 
-INDEX_PARTS = ("documents", "postings", "stats", "forward")
+#: Parts of the published index.  A changed document replaces its postings and
+#: its forward entries; changed terms and fields replace their statistics.
+INDEX_PARTS = {
+    "documents": Part(("job_id",)),
+    "postings": Part(("doc_id",), "documents", ("job_id",)),
+    "stats": Part(("field", "term"), result="""
+        SELECT /*+ BROADCAST(l) */ s.field, s.term, s.df, l.n_docs, l.avg_len
+        FROM {stats} s JOIN {lengths} l ON s.field = l.field WHERE s.df > 0"""),
+    "forward": Part(("doc_id",), "documents", ("job_id",)),
+    "lengths": Part(("field",)),
+}
+
+
+def published_table(spark: SparkSession, purpose: str, parts: dict[str, Part]) -> PublishedTable:
+    """A published job table in a new database of its own."""
+    database = f"hirelens_{purpose}_{uuid.uuid4().hex[:10]}"
+    create_database(spark, database, run_folder(spark, purpose))
+    return PublishedTable(spark, database, "jobs", parts)
 
 
 def job_search_table(spark: SparkSession, purpose: str) -> PublishedTable:
-    """A published job search table in a new database of its own."""
-    database = f"hirelens_{purpose}_{uuid.uuid4().hex[:10]}"
-    create_database(spark, database, run_folder(spark, purpose))
-    return PublishedTable(spark, database, "jobs", INDEX_PARTS)
+    """A published job search table: documents and their text index."""
+    return published_table(spark, purpose, INDEX_PARTS)
+
+
+def published_index(table: PublishedTable) -> JobIndex:
+    """The index that searches read, all of one version."""
+    current = table.snapshot()
+    return JobIndex(*[current.read(part) for part in ("documents", "postings", "stats", "forward")])
 
 
 def rebuild_search_table(table: PublishedTable, docs: DataFrame, dictionary: DataFrame,
@@ -37,9 +58,9 @@ def rebuild_search_table(table: PublishedTable, docs: DataFrame, dictionary: Dat
     loaded document count against the source, publish, drop the previous
     version.  Returns the published documents with their version."""
     expected = docs.count()
-    table.replace(version, index_parts(docs, dictionary, stopwords, synonyms),
-                  expected={"documents": expected})
-    return table.read("documents", version).select(F.lit(version).alias("version"), "*")
+    table.replace(version, index_parts(docs, dictionary, stopwords, synonyms)
+                  | {"lengths": lambda w: field_lengths(w["stats"])}, expected={"documents": expected})
+    return table.read("documents").select(F.lit(version).alias("version"), "*")
 
 
 def purge_documents(table: PublishedTable, version: str) -> DataFrame:
@@ -53,41 +74,56 @@ def purge_documents(table: PublishedTable, version: str) -> DataFrame:
 def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: DataFrame,
                      stopwords: DataFrame, synonyms: DataFrame, version: str) -> DataFrame:
     """Upsert documents by job_id: new documents replace stored ones with
-    the same id, others stay; postings and forward entries of replaced
-    documents are rebuilt and statistics recomputed from the written
-    postings.  Returns the documents read back after the write.
+    the same id, others stay.  Returns the documents read back after the write.
 
-    The new documents are written first, so the change set is computed
-    once and its lineage cut before it feeds four tables.
+    Only the new documents, their postings, and the statistics of terms that
+    they or the replaced documents hold are written, as changes on top of the
+    stored tables.  Without new documents nothing is written or published.
     """
     new_docs = materialise(new_docs, "upsert-documents")
-    stored_docs = table.read("documents")
-    stored_postings = table.read("postings")
-    stored_forward = table.read("forward")
-    stored_stats = table.read("stats")
+    size = new_docs.agg(F.count_distinct("job_id").alias("n"), F.min("job_id").alias("low"), F.max("job_id").alias("high")).first()
+    if not size.n:
+        return table.read("documents")
+    current = table.snapshot()
     fresh = build_job_index(new_docs, dictionary, stopwords, synonyms)
-    ids = new_docs.select(F.col("job_id").alias("doc_id")).distinct()
-    docs = (stored_docs.join(new_docs.select("job_id").distinct(), "job_id", "left_anti")
-            .unionByName(new_docs.select(*stored_docs.columns)))
-    frames = {
-        "documents": docs,
-        "postings": lambda w: in_order(
-            stored_postings.join(ids, "doc_id", "left_anti")
-            .unionByName(fresh.postings.select(*stored_postings.columns)), *TERM_ORDER),
-        "stats": lambda w: updated_statistics(
-            stored_stats, stored_postings.join(ids, "doc_id", "left_semi").drop("dl"),
-            w["postings"].join(ids, "doc_id", "left_semi").drop("dl")),
-        "forward": lambda w: (stored_forward.join(ids, "doc_id", "left_anti")
-                              .unionByName(forward_index(
-                                  w["postings"].join(ids, "doc_id", "left_semi").drop("dl"))
-                                           .select(*stored_forward.columns))),
-    }
-    expected = stored_docs.join(new_docs.select("job_id"), "job_id", "left_anti").count() \
-        + new_docs.select("job_id").distinct().count()
-    table.replace(version, frames, expected={"documents": expected})
+    # What the replaced documents held: a look into the forward index, whose
+    # files outside the range of the changed ids are skipped.
+    replaced = (current.read("forward").where(F.col("doc_id").between(size.low, size.high))
+                .join(new_docs.select(F.col("job_id").alias("doc_id")), "doc_id", "left_semi"))
+    removed = materialise(replaced.select("doc_id", "field", F.explode("tokens").alias("pos", "term")), "replaced-postings")
+
+    def changed_terms(written: dict[str, DataFrame]) -> DataFrame:
+        added = written["postings"]
+        touched = added.select("field", "term").unionByName(removed.select("field", "term")).distinct()
+        known = current.read("stats").join(touched, ["field", "term"], "left_semi")
+        return (moved_terms(known, removed, added).join(F.broadcast(written["lengths"]), "field")
+                .select("field", "term", "df", "n_docs", "avg_len"))
+
+    table.change(version, {
+        "documents": new_docs.select(*current.read("documents").columns),
+        "postings": in_order(fresh.postings, *TERM_ORDER),
+        "forward": lambda w: forward_index(w["postings"].drop("dl")),
+        "lengths": lambda w: moved_lengths(current.read("lengths"), removed, w["postings"]),
+        "stats": changed_terms,
+    }, expected={"documents": size.n})
     return table.read("documents")
 
 
+def compact_documents(table: PublishedTable, version: str) -> None:
+    """Merge all changes into a new base, laid out for lookups as a rebuild
+    lays it out, and drop the old layers.  Searches give the same answers."""
+    current = table.snapshot()
+    if len(current.layers) == 1:
+        return
+    table.replace(version, {
+        "documents": current.read("documents").repartitionByRange("job_id").sortWithinPartitions("job_id"),
+        "postings": in_order(current.read("postings"), *TERM_ORDER),
+        "stats": current.read("stats"),
+        "forward": current.read("forward").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "field"),
+        "lengths": current.read("lengths"),
+    }, expected={"documents": current.read("documents").count()})
+
+
 # ------------------------------------------------------------- runnable jobs
 
 def run_build_job_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,10 +148,9 @@ def run_attach_function_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_export_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the documents, read them through the published name and
     render each as a JSON object."""
-    table = job_search_table(spark, "export")
-    published = rebuild_search_table(table, documents(spark, tables_dir),
-                                     *words(spark, tables_dir), version="1")
-    return document_json(published.drop("version"))
+    table = published_table(spark, "export", {"documents": INDEX_PARTS["documents"]})
+    table.replace("1", {"documents": documents(spark, tables_dir)})
+    return document_json(table.read("documents"))
 
 
 def run_rebuild_search_table(spark: SparkSession, tables_dir: str,
@@ -157,11 +192,6 @@ def run_reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_load(read_jobs(spark, tables_dir), written)
 
 
-def document_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents of the posting table (with category ids)."""
-    return to_documents(read_jobs(spark, tables_dir), read_job_categories(spark, tables_dir))
-
-
 # ------------------------------------------------------ reference SQL (DuckDB)
 # Plain SQL statements of what the document jobs return, over the tables
 # registered as views under their names; the tests compare the jobs with them.

@@ -29,7 +29,7 @@ def sync_documents(table: PublishedTable, changes: DataFrame, job_categories: Da
     feed = changes.where(window).select(*schemas.JOB_COLUMNS)
     latest = latest_rows(feed)
     candidates = to_documents(latest, job_categories)
-    stored = table.read("documents").drop("version")
+    stored = table.read("documents")
     changed = newer_than_stored(candidates, stored)
     return upsert_documents(table, changed, *word_tables, version=version)
 

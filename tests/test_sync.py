@@ -7,14 +7,16 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from compare import duck, rows
 from hirelens import schemas
 from hirelens.plans.common import documents, words
-from hirelens.plans.documents import JOB_DOCUMENTS_SQL, job_search_table, rebuild_search_table
+from hirelens.plans.documents import (JOB_DOCUMENTS_SQL, compact_documents, job_search_table, rebuild_search_table,
+                                      upsert_documents)
 from hirelens.operators.postings import term_statistics, updated_statistics
 from hirelens.plans.sync import sync_documents
-from hirelens.session import run_folder
+from hirelens.session import materialise, run_folder
 from hirelens.sources.tables import read_job_categories, read_job_changes
 from hirelens.streaming.sync import start_sync_stream
 
@@ -124,3 +126,46 @@ def test_statistics_move_by_deltas(spark):
     assert rows(tuple(r) for r in got.collect()) == rows(
         tuple(r) for r in term_statistics(after).collect())
     assert {r.field for r in got.collect()} == {"a"}
+
+
+def _parts(read):
+    """Rows of every part that searches read, in comparable form."""
+    docs = rows(tuple(r) for r in read("documents").select(*schemas.DOCUMENT_COLUMNS).collect())
+    postings = rows(tuple(r) for r in read("postings").select("doc_id", "field", "term", "pos", "dl").collect())
+    stats = rows(tuple(r) for r in read("stats").select("field", "term", "df", "n_docs", "avg_len").collect())
+    forward = rows((r.doc_id, r.field, tuple(sorted(r.tokens.items())), r.dl) for r in read("forward").collect())
+    return docs, postings, stats, forward
+
+
+def test_changes_write_only_changed_rows_and_equal_a_rebuild(spark, small_dir):
+    """Three upserts of ten documents, which overlap and bring new ones."""
+    word_tables = words(spark, small_dir)
+    table = job_search_table(spark, "changes")
+    docs = documents(spark, small_dir)
+    ids = [r.job_id for r in docs.select("job_id").orderBy("job_id").collect()]
+    rebuild_search_table(table, docs.where(F.col("job_id") != ids[5]), *word_tables, version="0")
+    base = {part: sorted(spark.table(table.table_name(part, "0")).inputFiles()) for part in table.parts}
+    ages = {path: os.path.getmtime(path.removeprefix("file:").replace("//", "/")) for paths in base.values() for path in paths}
+    want = docs
+    for n, first in enumerate((0, 5, 40), 1):
+        changed = (want.where(F.col("job_id").isin(ids[first:first + 10]))
+                   .withColumn("company_name2", F.concat(F.lit(f"Renamed {n} "), F.reverse("company_name2")))
+                   .withColumn("company_name1", F.when(F.col("job_id") % 2 == 0, F.col("company_name1")).otherwise("")))
+        want = materialise(want.where(~F.col("job_id").isin(ids[first:first + 10])).unionByName(changed), "wanted-documents")
+        before = table.snapshot()
+        assert upsert_documents(table, changed, *word_tables, version=str(n)).count() == len(ids)
+        assert spark.table(table.table_name("documents", str(n))).count() == 10
+        assert {r.doc_id for r in spark.table(table.table_name("postings", str(n))).collect()} <= set(ids[first:first + 10])
+        # Readers of the version before still get all of its parts.
+        assert before.read("documents").where(F.col("company_name2").startswith(f"Renamed {n} ")).count() == 0
+        assert before.read("forward").join(before.read("documents"), F.col("doc_id") == F.col("job_id"), "left_anti").count() == 0
+    assert {part: sorted(spark.table(table.table_name(part, "0")).inputFiles()) for part in table.parts} == base
+    assert all(os.path.getmtime(path.removeprefix("file:").replace("//", "/")) == age for path, age in ages.items())
+
+    rebuilt = job_search_table(spark, "rebuilt")
+    rebuild_search_table(rebuilt, want, *word_tables, version="0")
+    assert _parts(table.read) == _parts(rebuilt.read)
+    assert _parts(lambda part: spark.table(table.view(part))) == _parts(rebuilt.read)
+    compact_documents(table, version="4")
+    assert table.snapshot().layers == ["4"] and _parts(table.read) == _parts(rebuilt.read)
+    assert not spark.catalog.tableExists(table.table_name("documents", "0"))
