@@ -184,3 +184,36 @@ def test_salary_bands_equal_a_plain_filter(spark, small_dir):
             if (lo is None or (r.salary_from is not None and r.salary_from >= lo))
             and (hi is None or (r.salary_to is not None and r.salary_to <= hi))}
     assert got == want
+
+
+def test_pages_come_from_the_first_blocks(spark, small_dir, index):
+    """Ranks and totals of made-up filters equal a sort of all hits, and only
+    the blocks that hold the page are joined."""
+    from hirelens.operators.search import batch_hits, ranked_from_blocks, ranked_with_totals
+
+    docs = index.documents
+    district = docs.groupBy("district_id").count().orderBy(F.desc("count")).first().district_id
+    sig_type = ("sig_id long, c struct<within:array<bigint>, districts:array<int>, "
+                "functions:array<bigint>, salary_from:double, salary_to:double, query:string>")
+    filters = [(None, None, None, None), ([district], None, None, None), (None, [1000, 1001], None, None),
+               ([district, 1], [1000], None, None), (None, None, 20000.0, None), (None, None, None, 30000.0),
+               ([district], None, 1000.0, 90000.0), (None, [1000], 5000.0, None), ([-1], None, None, None)]
+    sigs = spark.createDataFrame([(i, (None, *f, None)) for i, f in enumerate(filters)], sig_type)
+    depth = spark.createDataFrame([(i, kind, k) for i in range(len(filters)) for kind, k in (("date", 7), ("relevance", 0 if i % 2 else 300))],
+                                  "sig_id long, sort_kind string, k long")
+    got = {tuple(r) for r in ranked_from_blocks(docs, sigs, depth).collect() if r.rank is not None}
+    want = {tuple(r) for r in ranked_with_totals(batch_hits(index, words(spark, small_dir), sigs), depth).collect()}
+    assert got == {r for r in want if r[2] is not None}
+    totals = {(r.sig_id, r.sort_kind): r.total for r in ranked_from_blocks(docs, sigs, depth).collect()}
+    assert totals == {(r[0], r[1]): r[4] for r in want}
+
+
+def test_a_request_without_criteria_moves_only_its_page(spark, index):
+    from hirelens.operators.search import ranked_from_blocks
+
+    sigs = spark.createDataFrame([(1, (None,) * 6)], "sig_id long, c struct<within:array<bigint>, districts:array<int>, "
+                                 "functions:array<bigint>, salary_from:double, salary_to:double, query:string>")
+    ranked = ranked_from_blocks(index.documents, sigs, spark.createDataFrame([(1, "date", 20)], "sig_id long, sort_kind string, k long"))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject(limit=20" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert ranked.count() == 20
