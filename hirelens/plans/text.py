@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import tokens as T
+from hirelens.operators.dictionary import mine_dictionary
 from hirelens.operators.matching import match_company, match_phrase, query_tokens, score_bm25
 from hirelens.operators.postings import (build_job_postings, term_statistics,
                                          with_field_lengths)
@@ -35,6 +36,12 @@ def run_load_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_dictionary(read_table(spark, tables_dir, "segment_words"))
 
 
+def run_mine_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the Chinese company names are made of."""
+    return mine_dictionary(read_jobs(spark, tables_dir), "company_name1",
+                           load_dictionary(read_table(spark, tables_dir, "segment_words")))
+
+
 def run_load_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_pools(read_table(spark, tables_dir, "name_pools"))
 
@@ -390,3 +397,25 @@ FIELD_SCORES_SQL = select_with(company_search_ctes("网络"),
 COMPANY_SCORES_SQL = select_with(
     company_search_ctes("网络"),
     "SELECT doc_id AS job_id, sum(score) AS score FROM scored GROUP BY doc_id")
+
+#: Words of two to six characters that hold together and stand free, out of
+#: the distinct Han runs of the company names.
+MINED_WORDS_SQL = r"""
+WITH runs AS (SELECT DISTINCT unnest(regexp_extract_all(company_name1, '\p{Han}+')) AS run FROM jobs),
+places AS (SELECT run, unnest(range(1, length(run) + 1)) AS i FROM runs),
+occurrences AS (
+  SELECT substr(run, i, n) AS term,
+         CASE WHEN i > 1 THEN substr(run, i - 1, 1) ELSE 'edge' || run END AS before,
+         CASE WHEN i + n <= length(run) THEN substr(run, i + n, 1) ELSE 'edge' || run END AS after
+  FROM places, range(1, 7) AS sizes(n) WHERE i + n - 1 <= length(run)),
+counts AS (SELECT term, count(*) AS n FROM occurrences GROUP BY term),
+free AS (SELECT term, least(entropy(before), entropy(after)) * ln(2) AS freedom FROM occurrences GROUP BY term),
+cohesive AS (
+  SELECT w.term, w.n, min(w.n * (SELECT sum(length(run)) FROM runs) / (a.n::DOUBLE * b.n)) AS cohesion
+  FROM counts w, range(1, 6) AS cuts(k)
+  JOIN counts a ON a.term = substr(w.term, 1, k) JOIN counts b ON b.term = substr(w.term, k + 1)
+  WHERE w.n >= 10 AND k < length(w.term) GROUP BY w.term, w.n)
+SELECT term, n AS occurrences, cohesion, freedom,
+       term IN (SELECT lower(regexp_replace(term, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g')) FROM segment_words) AS known
+FROM cohesive JOIN free USING (term) WHERE cohesion >= 10 AND freedom >= 1
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("load_stopwords", text.run_load_stopwords, text.STOP_TERMS_SQL),
     ("load_synonyms", text.run_load_synonyms, text.SYNONYM_RULES_SQL),
     ("load_dictionary", text.run_load_dictionary, text.DICTIONARY_SQL),
+    ("mine_dictionary", text.run_mine_dictionary, text.MINED_WORDS_SQL),
     ("ngram_tokens", text.run_ngram_tokens, text.COMPANY_GRAMS_SQL),
     ("drop_stopwords", text.run_drop_stopwords, text.COMPANY_GRAMS_KEPT_SQL),
     ("segment_coarse", text.run_segment_coarse, text.COMPANY_WORDS_SQL),
