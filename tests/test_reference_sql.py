@@ -4,7 +4,10 @@ the folder of odd rows (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from hirelens.plans import browse, documents, loading, reports, search, streams, suggest, text
@@ -113,3 +116,18 @@ def test_company_match_other_queries(spark, small_dir, query):
         "SELECT doc_id AS job_id, sum(score) AS score FROM scored GROUP BY doc_id")
     got = text.run_match_company(spark, small_dir, query=query)
     assert_same(got, duck(small_dir), expected)
+
+
+def test_alerts_match_sql(spark, small_dir, odd_dir, tmp_path):
+    """Also on odd rows, but for postings whose newest versions tie with
+    different content, of which any one may win."""
+    assert assert_same(search.run_search_alerts(spark, small_dir), duck(small_dir), search.ALERTS_SQL) > 10
+    for name in os.listdir(odd_dir):
+        if name != "job_changes.parquet":
+            os.symlink(os.path.join(odd_dir, name), tmp_path / name)
+    changes = spark.read.parquet(f"{odd_dir}/job_changes.parquet")
+    tied = (changes.groupBy("job_id", "updated_at", "received_at").agg(F.count_distinct(F.struct(*changes.columns)).alias("n"))
+            .where("n > 1").select("job_id"))
+    changes.join(tied, "job_id", "left_anti").select(*changes.columns).coalesce(1).write.parquet(f"{tmp_path}/written")
+    os.rename(next((tmp_path / "written").glob("*.parquet")), tmp_path / "job_changes.parquet")
+    assert_same(search.run_search_alerts(spark, str(tmp_path)), duck(str(tmp_path)), search.ALERTS_SQL)
