@@ -131,3 +131,10 @@ def test_alerts_match_sql(spark, small_dir, odd_dir, tmp_path):
     changes.join(tied, "job_id", "left_anti").select(*changes.columns).coalesce(1).write.parquet(f"{tmp_path}/written")
     os.rename(next((tmp_path / "written").glob("*.parquet")), tmp_path / "job_changes.parquet")
     assert_same(search.run_search_alerts(spark, str(tmp_path)), duck(str(tmp_path)), search.ALERTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_next_pages_match_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    pages = search.run_search_next(spark, tables).select("request_id", "position", "job_id", F.col("next").isNotNull())
+    assert assert_same(pages, duck(tables), search.NEXT_PAGES_SQL) > 100
