@@ -10,6 +10,7 @@ or missing words decides.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.sizing import small_side
+from hirelens.llm.columns import on_numbered_columns
 from hirelens.llm.bloom import bloom_filter, may_contain
 from hirelens.llm.runs import Words, blocks, hashed_words, mixed
 from hirelens.session import materialise
@@ -232,6 +234,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, as they are.
     Rows with equal ids are judged each by its own text."""
+    return on_numbered_columns(docs, functools.partial(_drop_leaks, benchmark=benchmark, **columns), id_col=id_col, text_col=text_col)
+
+
+def _drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, **columns: str) -> DataFrame:
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     leaks = benchmark_leaks(docs.select(row.alias("_row"), text_col), benchmark, "_row", text_col, **columns)
     found = materialise(leaks.select("_row").distinct(), "leaks")

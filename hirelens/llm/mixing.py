@@ -10,11 +10,13 @@ blocks in another order, and its last pass stops where its token budget ends.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.llm.columns import on_numbered_columns
 from hirelens.llm.token_counts import default_tokenizer, with_token_counts
 from hirelens.session import materialise
 
@@ -79,9 +81,17 @@ def mix_sources(docs: DataFrame, repeat_limit: float = 1.5, entropy: float | Non
     used once; repeated rows are used alike.  The counted rows are written once
     and read again, since counting takes longer than reading.
     """
+    mix = functools.partial(_mix_sources, repeat_limit=repeat_limit, entropy=entropy, budget=budget, seed=seed,
+                            tokenizer_file=tokenizer_file or default_tokenizer())
+    return on_numbered_columns(docs, mix, ("mix_tokens", "mix_weight", "mix_pass", "mix_position"),
+                               source_col=source_col, id_col=id_col, text_col=text_col)
+
+
+def _mix_sources(docs: DataFrame, repeat_limit: float, entropy: float | None, budget: float | None, seed: int,
+                 source_col: str, id_col: str, text_col: str, tokenizer_file: str) -> DataFrame:
     source = F.col(source_col)
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    counted = with_token_counts(docs, tokenizer_file or default_tokenizer(), "mix_tokens", text_col)
+    counted = with_token_counts(docs, tokenizer_file, "mix_tokens", text_col)
     sized = materialise(counted.withColumns({"_place": place, "_block": F.pmod(place, F.lit(BLOCKS))}), "mix-sizes")
     slim = sized.select(source.alias("source"), "mix_tokens", "_place", "_block")
     summed = slim.groupBy("source").agg(F.sum("mix_tokens").alias("tokens"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from hirelens.llm.columns import on_numbered_columns
 from hirelens.llm.bloom import bloom_filter, may_contain
 from hirelens.llm.components import connected_components
 from hirelens.llm.runs import blocks, hashed_words, mixed, shingles
@@ -246,6 +247,11 @@ def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, ngram: int = 5,
     """The rows of ``docs`` without near-duplicates: of each class the one with
     the smallest id stays, one without an id only if the class has no other,
     and of repeated rows one."""
+    return on_numbered_columns(docs, functools.partial(_keep_one_per_class, threshold=threshold, ngram=ngram, trees=trees),
+                               id_col=id_col, text_col=text_col)
+
+
+def _keep_one_per_class(docs: DataFrame, threshold: float, ngram: int, trees: int, id_col: str, text_col: str) -> DataFrame:
     _, classes = _classify(docs, threshold, ngram, trees, id_col, text_col)
     first = classes.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.name").alias("_name"))
 

@@ -13,14 +13,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: in
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text, label) of at most ``rows`` labelled documents, the same ones in
     every run: those whose ids hash lowest.  Rows without a label are left
-    out; of repeated labels the smallest counts.  Only the chosen ids, no
+    out; of repeated labels the smallest counts, of repeated ids the row with
+    the smallest text hash.  Only the chosen ids, no
     more than ``rows``, are broadcast."""
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-    return materialise(found.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                                    F.col("label").cast("int").alias("label")), "labelled-sample")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    found = texts.join(F.broadcast(chosen), "_id").groupBy("_id").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text"), F.first("label").cast("int").alias("label"))
+    return materialise(found.select("text", "label"), "labelled-sample")
 
 
 def held_out(id_column: Column, folds: int, fold: int) -> Column:

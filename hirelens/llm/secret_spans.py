@@ -338,7 +338,8 @@ def learn_field(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, id_col: str = "
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(_passages(batch.column(0))), schema)
 
-    rows = chosen.select(text.alias("text")).mapInArrow(learn, "dense binary, buckets array<int>, tags array<int>").collect()
+    single = chosen.select(order.alias("order"), text.alias("text")).groupBy("order").agg(F.min("text").alias("text"))
+    rows = single.select("text").mapInArrow(learn, "dense binary, buckets array<int>, tags array<int>").collect()
     if not rows:
         zero = lambda n: np.zeros((n, 3), np.float32)
         return Field(*map(zero, (SHAPE_FEATURES, GAP_FEATURES, WORD_BUCKETS + 1, WORD_BUCKETS + 1, FILE_FEATURES, 3)))

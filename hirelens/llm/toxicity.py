@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.columns import on_numbered_columns
 from hirelens.llm.runs import Pretokens, blocks, hashed_words, pieces, shingles
 from hirelens.llm.samples import fit_logistic, labelled_sample
 
@@ -253,6 +254,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, as they are."""
+    return on_numbered_columns(docs, functools.partial(_drop_toxic, model=model, threshold=threshold), text_col=text_col)
+
+
+def _drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
