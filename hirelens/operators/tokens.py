@@ -46,8 +46,7 @@ def _dictionary_matches(texts: DataFrame, key_cols: list[str], dictionary: DataF
     characters at offset ``i`` of Han piece ``pi`` of the lower-cased text."""
     max_len = _max_word_length(dictionary)
     if max_len < min_len:
-        return texts.sparkSession.createDataFrame(
-            [], texts.select(*key_cols).schema.add("m", MATCH_TYPE))
+        return texts.select(*_keys(key_cols), F.lit(None).cast(MATCH_TYPE).alias("m")).where(F.lit(False))
     han = (texts.select(*_keys(key_cols),
                         F.posexplode(pieces_with_offsets(F.lower("_text"))).alias("pi", "p"))
            .where(F.col("p.kind") == "han")

@@ -44,6 +44,11 @@ def test_segment_coarse_takes_longest_word(spark):
     assert got == [("宽度", 0), ("的", 1), ("网络", 2), ("有限公司", 3)]
 
 
+def test_empty_dictionary_leaves_single_characters(spark):
+    got = tokens_of(T.segment_coarse(texts(spark, "网络Ltd"), ["id"], "text", dictionary(spark)))
+    assert got == [("网", 0), ("络", 1), ("ltd", 2)]
+
+
 def test_segment_coarse_lower_cases_and_keeps_other_runs_whole(spark):
     d = dictionary(spark, "网络")
     got = tokens_of(T.segment_coarse(texts(spark, "ABC网络 (2024)·Ltd"), ["id"], "text", d))
