@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from hirelens.plans import browse, documents, loading, reports, search, streams, suggest, text
+from hirelens.plans import browse, documents, insights, loading, reports, search, streams, suggest, text
 
 CASES = [
     ("build_job_documents", documents.run_build_job_documents, documents.JOB_DOCUMENTS_SQL),
@@ -78,6 +78,10 @@ CASES = [
     ("duplicate_postings", reports.run_duplicate_postings, reports.DUPLICATE_POSTINGS_SQL),
     ("market_report", reports.run_market_report, reports.MARKET_REPORT_SQL),
     ("build_suggestions", reports.run_build_suggestions, reports.COMPANY_SUGGESTIONS_SQL),
+    ("build_job_history", insights.run_build_job_history, insights.POSTING_HISTORY_SQL),
+    ("related_jobs", insights.run_related_jobs, insights.RELATED_JOBS_SQL),
+    ("predict_categories", insights.run_predict_categories, insights.PREDICTED_CATEGORIES_SQL),
+    ("dictionary_impact", insights.run_dictionary_impact, insights.DICTIONARY_IMPACT_SQL),
     ("suggest_stream", streams.run_suggest_stream, suggest.TOP_SUGGESTIONS_SQL),
 ]
 
