@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.operators.loading import reconcile_load
 from hirelens.operators.documents import attach_function_ids, document_json
-from hirelens.operators.postings import (TERM_ORDER, JobIndex, build_job_index, field_lengths, forward_index,
-                                         in_order, index_parts, moved_lengths, moved_terms)
+from hirelens.operators.postings import (JobIndex, build_job_index, field_lengths, index_parts, moved_lengths,
+                                         moved_terms, sorted_postings)
 from hirelens.plans.common import documents, words
 from hirelens.session import materialise, run_folder
 from hirelens.sources.catalog import Part, PublishedTable, create_database, empty_like
@@ -101,8 +101,8 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
 
     table.change(version, {
         "documents": new_docs.select(*current.read("documents").columns),
-        "postings": in_order(fresh.postings, *TERM_ORDER),
-        "forward": lambda w: forward_index(w["postings"].drop("dl")),
+        "forward": fresh.forward,
+        "postings": lambda w: sorted_postings(w["forward"]),
         "lengths": lambda w: moved_lengths(current.read("lengths"), removed, w["postings"]),
         "stats": changed_terms,
     }, expected={"documents": size.n})
@@ -117,9 +117,9 @@ def compact_documents(table: PublishedTable, version: str) -> None:
         return
     table.replace(version, {
         "documents": current.read("documents").repartitionByRange("job_id").sortWithinPartitions("job_id"),
-        "postings": in_order(current.read("postings"), *TERM_ORDER),
-        "stats": current.read("stats"),
         "forward": current.read("forward").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "field"),
+        "postings": lambda w: sorted_postings(w["forward"]),
+        "stats": current.read("stats"),
         "lengths": current.read("lengths"),
     }, expected={"documents": current.read("documents").count()})
 
