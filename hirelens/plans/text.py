@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from hirelens.operators import tokens as T
 from hirelens.operators.dictionary import mine_dictionary
 from hirelens.operators.matching import match_company, match_phrase, query_tokens, score_bm25
-from hirelens.operators.postings import (build_job_postings, term_statistics,
-                                         with_field_lengths)
+from hirelens.operators.postings import analysed_texts, build_job_postings, forward_statistics, with_field_lengths
 from hirelens.plans.common import documents, job_index, words
-from hirelens.session import run_folder
+from hirelens.session import materialise, run_folder
 from hirelens.sources.tables import read_jobs, read_table
 from hirelens.sources.wordfiles import (load_dictionary, load_pools, load_stopwords,
                                         parse_synonyms)
@@ -80,9 +79,8 @@ def run_build_job_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    postings = build_job_postings(documents(spark, tables_dir, with_categories=False),
-                                  *words(spark, tables_dir))
-    return term_statistics(postings)
+    forward = analysed_texts(documents(spark, tables_dir, with_categories=False), *words(spark, tables_dir))
+    return forward_statistics(materialise(forward, "forward-index"))
 
 
 def _single(spark: SparkSession, query: str) -> DataFrame:
