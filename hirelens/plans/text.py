@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import tokens as T
 from hirelens.operators.dictionary import mine_dictionary
-from hirelens.operators.matching import match_company, match_phrase, query_tokens, score_bm25
-from hirelens.operators.postings import analysed_texts, build_job_postings, forward_statistics, with_field_lengths
+from hirelens.operators.matching import match_company, match_phrase, postings_of_query, query_tokens, score_bm25
+from hirelens.operators.postings import analysed_texts, build_job_postings, forward_statistics
 from hirelens.plans.common import documents, job_index, words
 from hirelens.session import materialise, run_folder
 from hirelens.sources.tables import read_jobs, read_table
@@ -88,14 +88,13 @@ def _single(spark: SparkSession, query: str) -> DataFrame:
 
 
 def _phrase(spark: SparkSession, tables_dir: str, field: str, query: str) -> DataFrame:
-    dictionary, stopwords, synonyms = words(spark, tables_dir)
+    word_tables = words(spark, tables_dir)
     docs = documents(spark, tables_dir, with_categories=False)
     word = ["company_name1"] if field == "company_name1" else []
     ngram = ["company_name2"] if field == "company_name2" else []
-    postings = with_field_lengths(build_job_postings(docs, dictionary, stopwords, synonyms,
-                                                     word_fields=word, ngram_fields=ngram))
-    qt = query_tokens(_single(spark, query), dictionary, stopwords, synonyms, fields=[field])
-    return match_phrase(postings, qt).select(F.col("doc_id").alias("job_id"), "freq")
+    postings = build_job_postings(docs, *word_tables, word_fields=word, ngram_fields=ngram)
+    asked, qt = postings_of_query(postings, query, word_tables, [field])
+    return match_phrase(materialise(asked, "query-postings"), qt).select(F.col("doc_id").alias("job_id"), "freq")
 
 
 def run_match_word_phrase(spark: SparkSession, tables_dir: str, query: str = "网络科技") -> DataFrame:
