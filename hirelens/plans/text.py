@@ -107,9 +107,8 @@ def run_match_ngram_phrase(spark: SparkSession, tables_dir: str, query: str = "N
 
 def run_score_bm25(spark: SparkSession, tables_dir: str, query: str = "网络") -> DataFrame:
     index = job_index(spark, tables_dir)
-    qt = query_tokens(_single(spark, query), *words(spark, tables_dir))
-    matches = match_phrase(index.postings.where(F.col("field") != "name"), qt, index.forward,
-                           index.stats)
+    asked, qt = postings_of_query(index.postings, query, words(spark, tables_dir))
+    matches = match_phrase(asked.where(F.col("field") != "name"), qt, stats=index.stats)
     return score_bm25(matches, qt, index.stats).select(
         F.col("doc_id").alias("job_id"), "field", "score")
 
