@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import tokens as T
 from hirelens.operators.dictionary import mine_dictionary
-from hirelens.operators.matching import match_company, match_phrase, postings_of_query, query_tokens, score_bm25
+from hirelens.operators.matching import match_company, match_phrase, postings_of_query, score_bm25
 from hirelens.operators.postings import analysed_texts, build_job_postings, forward_statistics
 from hirelens.plans.common import documents, job_index, words
 from hirelens.session import materialise, run_folder
@@ -83,10 +83,6 @@ def run_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forward_statistics(materialise(forward, "forward-index"))
 
 
-def _single(spark: SparkSession, query: str) -> DataFrame:
-    return spark.createDataFrame([(0, query)], "qkey long, query string")
-
-
 def _phrase(spark: SparkSession, tables_dir: str, field: str, query: str) -> DataFrame:
     word_tables = words(spark, tables_dir)
     docs = documents(spark, tables_dir, with_categories=False)
@@ -115,8 +111,8 @@ def run_score_bm25(spark: SparkSession, tables_dir: str, query: str = "网络")
 
 def run_match_company(spark: SparkSession, tables_dir: str, query: str = "网络") -> DataFrame:
     index = job_index(spark, tables_dir)
-    qt = query_tokens(_single(spark, query), *words(spark, tables_dir))
-    return match_company(index.postings, index.stats, qt, index.forward).select(
+    asked, qt = postings_of_query(index.postings, query, words(spark, tables_dir))
+    return match_company(asked, index.stats, qt).select(
         F.col("doc_id").alias("job_id"), "score")
 
 
