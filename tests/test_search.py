@@ -217,3 +217,15 @@ def test_a_request_without_criteria_moves_only_its_page(spark, index):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject(limit=20" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert ranked.count() == 20
+
+
+def test_phrase_matches_are_not_moved(spark):
+    """Phrases are sent to the texts, which are searched where they lie."""
+    from hirelens.operators.postings import forward_statistics, listed_postings
+
+    texts = spark.createDataFrame([(1, "company_name1", {0: "a", 1: "b", 3: "a", 4: "b"}, 4), (2, "company_name1", {0: "b", 1: "a"}, 2)],
+                                  "doc_id long, field string, tokens map<int,string>, dl int")
+    asked = query(spark, [(7, "company_name1", "a", 0), (7, "company_name1", "b", 1)])
+    found = match_phrase(listed_postings(texts), asked, texts, forward_statistics(texts))
+    assert [(r.qkey, r.doc_id, r.freq, r.dl) for r in found.collect()] == [(7, 1, 2, 4)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
