@@ -229,3 +229,15 @@ def test_phrase_matches_are_not_moved(spark):
     found = match_phrase(listed_postings(texts), asked, texts, forward_statistics(texts))
     assert [(r.qkey, r.doc_id, r.freq, r.dl) for r in found.collect()] == [(7, 1, 2, 4)]
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_phrases_are_sought_around_the_place_alone(spark, small_dir, index, monkeypatch):
+    from hirelens.operators import search
+
+    monkeypatch.setattr(search, "match_company", None)  # looks through all postings
+    doc = index.documents.where("geo.lat is not null and geo.lon is not null and company_name2 rlike '^[A-Z][a-z]{4,}'").orderBy("job_id").first()
+    sigs = spark.createDataFrame([(1, (None, None, None, None, None, doc.company_name2), float(doc.geo.lat), float(doc.geo.lon))],
+                                 "sig_id long, c struct<within:array<bigint>, districts:array<int>, functions:array<bigint>, "
+                                 "salary_from:double, salary_to:double, query:string>, lat double, lon double")
+    hits = {r.job_id: r for r in search.near_hits(index, words(spark, small_dir), sigs, 1.0).collect()}
+    assert hits[doc.job_id].distance_km < 1e-6 and hits[doc.job_id].score > 0
