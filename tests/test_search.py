@@ -241,3 +241,14 @@ def test_phrases_are_sought_around_the_place_alone(spark, small_dir, index, monk
                                  "salary_from:double, salary_to:double, query:string>, lat double, lon double")
     hits = {r.job_id: r for r in search.near_hits(index, words(spark, small_dir), sigs, 1.0).collect()}
     assert hits[doc.job_id].distance_km < 1e-6 and hits[doc.job_id].score > 0
+
+
+def test_hits_carry_what_facets_count(spark, small_dir, index):
+    from hirelens.operators.search import batch_hits
+
+    doc = index.documents.where("company_name2 rlike '^[A-Z][a-z]{4,}'").orderBy("job_id").first()
+    sigs = spark.createDataFrame([(1, (None, None, None, None, None, doc.company_name2)), (2, ([doc.job_id], None, None, None, None, None))],
+                                 "sig_id long, c struct<within:array<bigint>, districts:array<int>, functions:array<bigint>, "
+                                 "salary_from:double, salary_to:double, query:string>")
+    hits = batch_hits(index, words(spark, small_dir), sigs, ("district_id",)).where(F.col("job_id") == doc.job_id)
+    assert {(r.sig_id, r.district_id) for r in hits.collect()} == {(1, doc.district_id), (2, doc.district_id)}
