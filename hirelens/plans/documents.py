@@ -90,20 +90,18 @@ def upsert_documents(table: PublishedTable, new_docs: DataFrame, dictionary: Dat
     # files outside the range of the changed ids are skipped.
     replaced = (current.read("forward").where(F.col("doc_id").between(size.low, size.high))
                 .join(new_docs.select(F.col("job_id").alias("doc_id")), "doc_id", "left_semi"))
-    removed = materialise(replaced.select("doc_id", "field", F.explode("tokens").alias("pos", "term")), "replaced-postings")
+    removed = materialise(replaced, "replaced-texts")
 
     def changed_terms(written: dict[str, DataFrame]) -> DataFrame:
-        added = written["postings"]
-        touched = added.select("field", "term").unionByName(removed.select("field", "term")).distinct()
-        known = current.read("stats").join(touched, ["field", "term"], "left_semi")
-        return (moved_terms(known, removed, added).join(F.broadcast(written["lengths"]), "field")
+        return (moved_terms(current.read("stats"), removed, written["forward"], every=False)
+                .join(F.broadcast(written["lengths"]), "field")
                 .select("field", "term", "df", "n_docs", "avg_len"))
 
     table.change(version, {
         "documents": new_docs.select(*current.read("documents").columns),
         "forward": fresh.forward,
         "postings": lambda w: sorted_postings(w["forward"]),
-        "lengths": lambda w: moved_lengths(current.read("lengths"), removed, w["postings"]),
+        "lengths": lambda w: moved_lengths(current.read("lengths"), removed, w["forward"]),
         "stats": changed_terms,
     }, expected={"documents": size.n})
     return table.read("documents")
