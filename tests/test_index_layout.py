@@ -6,8 +6,9 @@ import pytest
 
 from hirelens.operators import postings as P
 from hirelens.operators import tokens as T
+from hirelens.operators.search import search_documents
 from hirelens.plans.common import words
-from hirelens.session import materialise
+from hirelens.session import materialise, run_folder
 
 #: Company names made up for the tests.
 NAMES = ["宽度网络科技有限公司", "网络科X技有限", "ABC网络 (2024)·Ltd", "有限公", "", None, "Beldra & Co of Zürich", "𠀀网络"]
@@ -71,3 +72,19 @@ def test_changed_statistics_count_terms_before_the_shuffle(docs, word_tables):
     assert sorted(map(tuple, moved.where("df > 0").collect())) == sorted(map(tuple, want.select("field", "term", "df").collect()))
     lengths = P.moved_lengths(P.field_lengths(stats), old, new)
     assert sorted(map(tuple, lengths.collect())) == sorted(map(tuple, P.field_lengths(want).collect()))
+
+
+def test_documents_of_a_page_are_found_without_moving_the_others(spark, docs, word_tables):
+    listed = docs.selectExpr("*", "array(1L) AS function_ids", "1 AS district_id", "1 AS salary_from", "2 AS salary_to",
+                             "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS start_date")
+    index = P.write_job_index(listed, *word_tables, run_folder(spark, "page-index"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        found = search_documents(index, word_tables, {"rows": 3, "start_at": 2})
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [(r["rank"], r.total, r.name) for r in found.orderBy("rank").collect()] == [
+            (i + 1, len(NAMES), NAMES[i]) for i in (2, 3, 4)]
+    finally:
+        spark.conf.unset(setting)
+    assert "LeftSemi, BuildRight" in plan
