@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from hirelens import schemas
-from hirelens.operators.corrections import close_pairs
+from hirelens.operators import corrections
+from hirelens.operators.corrections import close_pairs, dictionary_impact
 from hirelens.operators.history import posting_history, postings_at
 from hirelens.operators.titles import predict_categories, related_jobs
 from hirelens.plans import insights
@@ -94,3 +96,15 @@ def test_categories_of_titles(spark, no_words):
     got = {r.job_id: r.category_id for r in predict_categories(jobs, links, categories, no_words).collect()}
     assert got == {3: 7, 4: 8, 5: 7, 6: 7}
     assert predict_categories(jobs, links, categories.where(F.lit(False)), no_words).count() == 0
+
+
+def test_dictionary_impact_moves_no_match(spark, monkeypatch):
+    """Made-up names: a new word hides what began in the middle of it."""
+    monkeypatch.setattr(corrections, "NAMES_PER_TASK", 1)
+    jobs = spark.createDataFrame([("博恒源", "Harbor"), ("博恒源", "Harbor"), ("恒源", "Owl")], "company_name1 string, company_name2 string")
+    words = [spark.createDataFrame([], schema) for schema in ("term string", "term string", "term string, replacement string")]
+    requests = spark.createDataFrame([("恒源",), ("恒源",), ("Harbor",), (None,)], "query string")
+    found = dictionary_impact(jobs, requests, words, spark.createDataFrame([("博恒",)], "term string"))
+    assert [tuple(r) for r in found.collect()] == [("恒源", 2, 3, 1, 0, 2)]
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().toString())
+    assert keys and not [k for k in keys if "query" in k and re.search("(doc|job)_id", k)]
